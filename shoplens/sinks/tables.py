@@ -40,6 +40,11 @@ class Publish:
     partitions: list[str]
     remove: list[str] = field(default_factory=list)  # existing partitions to retire
     files: list[str] = field(default_factory=list)  # staged files of an unpartitioned table
+    label: str | None = None  # name of the intent record; defaults to the run id
+
+    @property
+    def intent(self) -> str:
+        return self.label or self.run
 
     @property
     def staged(self) -> str:
@@ -81,12 +86,13 @@ def recover(spark: SparkSession, root: str) -> int:
     for name in fs.list_names(f"{root}/{TXN}"):
         if not name.endswith(".json"):
             continue
-        run = name[: -len(".json")]
-        if fs.exists(f"{root}/{TXN}/{run}.done"):
+        label = name[: -len(".json")]
+        if fs.exists(f"{root}/{TXN}/{label}.done"):
             continue
         intent = fs.read_json(f"{root}/{TXN}/{name}")
-        _publish(fs, Publish(root, run, intent["partition_col"], intent["partitions"],
-                             intent["remove"], intent.get("files", [])), own=False)
+        _publish(fs, Publish(root, intent.get("run", label), intent["partition_col"],
+                             intent["partitions"], intent["remove"], intent.get("files", []),
+                             label=label), own=False)
         done += 1
     return done
 
@@ -136,7 +142,12 @@ def _partition_value(name: str) -> str:
     return name.split("=", 1)[1]
 
 
-def publish(spark: SparkSession, pub: Publish, retire=None) -> Publish:
+def committed(spark: SparkSession, root: str, label: str) -> bool:
+    """Whether a publish recorded under `label` was committed (it may still need recover)."""
+    return FileSystem(spark, root).exists(f"{root}/{TXN}/{label}.json")
+
+
+def publish(spark: SparkSession, pub: Publish, retire=None, label: str | None = None) -> Publish:
     """Move staged data into the table (step 2).
 
     `retire(value) -> bool` selects existing partitions that must disappear even though the
@@ -147,8 +158,10 @@ def publish(spark: SparkSession, pub: Publish, retire=None) -> Publish:
         existing = [n for n in fs.list_names(pub.root, dirs_only=True)
                     if n.startswith(pub.partition_col + "=")]
         pub.remove = [n for n in existing if n not in pub.partitions and retire(_partition_value(n))]
-    fs.write_json(f"{pub.root}/{TXN}/{pub.run}.json",
-                  {"partition_col": pub.partition_col, "partitions": pub.partitions,
+    pub.label = label
+    # the intent record is the commit point: once it exists the run will be completed
+    fs.write_json(f"{pub.root}/{TXN}/{pub.intent}.json",
+                  {"run": pub.run, "partition_col": pub.partition_col, "partitions": pub.partitions,
                    "remove": pub.remove, "files": pub.files})
     _publish(fs, pub, own=True)
     return pub
@@ -188,17 +201,22 @@ def _publish(fs: FileSystem, pub: Publish, own: bool) -> None:
         for n in pub.files:
             if n in staged:
                 fs.rename(f"{pub.staged}/{n}", f"{pub.root}/{n}", make_parent=False)
-    fs.write_text(f"{pub.root}/{TXN}/{pub.run}.done", "")
+    fs.write_text(f"{pub.root}/{TXN}/{pub.intent}.done", "")
     if own:
         fs.delete_own(pub.staged)
 
 
 def replace_partitions(df: DataFrame, root: str, partition_col: str,
-                       sort_within: list[str] | None = None, retire=None) -> Publish:
-    """Stage and publish: touched partitions are replaced whole, others keep their files."""
+                       sort_within: list[str] | None = None, retire=None,
+                       label: str | None = None) -> Publish:
+    """Stage and publish: touched partitions are replaced whole, others keep their files.
+
+    `label` names the commit record, so a caller replaying the same unit of work (a
+    stream batch) can test `committed` and skip it.
+    """
     spark = df.sparkSession
     recover(spark, root)
-    return publish(spark, stage(df, root, partition_col, sort_within), retire)
+    return publish(spark, stage(df, root, partition_col, sort_within), retire, label)
 
 
 def replace_table(df: DataFrame, root: str, sort_within: list[str] | None = None) -> Publish:
