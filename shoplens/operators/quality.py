@@ -52,6 +52,13 @@ def violations(df: DataFrame, rules: list[str]) -> DataFrame:
     return df.select(F.explode(broken).alias("rule"), *df.columns)
 
 
+def rule_counts(df: DataFrame, rules: list[str]) -> DataFrame:
+    """One row: the number of rows breaking each rule, in rule order (one scan, no shuffle
+    beyond the final merge of per-task counts)."""
+    return df.agg(*[F.count_if(~F.coalesce(rule_condition(r), F.lit(True))).cast("long").alias(f"r{i}")
+                    for i, r in enumerate(rules)])
+
+
 def null_violations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with a NULL in any of the required columns, one row per column."""
     return violations(df, [f"{c} is not null" for c in columns])

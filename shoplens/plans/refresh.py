@@ -52,11 +52,12 @@ def check(df: DataFrame, rules: list[str], assertions_root: str, layer: str) ->
 
     Only the per-rule counts (at most one row per rule) reach the driver.
     """
-    viol = quality.violations(df, rules)
-    counts = {r["rule"]: r["n"] for r in viol.groupBy("rule").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if counts:
-        viol.write.mode("errorifexists").parquet(f"{assertions_root}/{layer}/run={uuid.uuid4().hex}")
-    return {r: counts.get(r, 0) for r in rules}
+    row = quality.rule_counts(df, rules).collect()[0]
+    counts = {r: int(row[i]) for i, r in enumerate(rules)}
+    if any(counts.values()):
+        quality.violations(df, rules).write.mode("errorifexists").parquet(
+            f"{assertions_root}/{layer}/run={uuid.uuid4().hex}")
+    return counts
 
 
 def read_violations(spark: SparkSession, assertions_root: str, layer: str) -> DataFrame:

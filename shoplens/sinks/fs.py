@@ -7,15 +7,26 @@ import json
 from pyspark.sql import SparkSession
 
 
+_CLASSES: dict[int, tuple] = {}  # JVM class handles per gateway: resolving them is a round trip per name part
+
+
+def _classes(spark: SparkSession):
+    jvm = spark.sparkContext._jvm
+    key = id(jvm)
+    if key not in _CLASSES:
+        _CLASSES[key] = (jvm.org.apache.hadoop.fs.Path, jvm.java.io.BufferedReader,
+                         jvm.java.io.InputStreamReader, spark.sparkContext._jsc.hadoopConfiguration())
+    return _CLASSES[key]
+
+
 class FileSystem:
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path_cls, self._reader_cls, self._stream_reader_cls, self._conf = _classes(spark)
         self.root = root.rstrip("/")
         self._fs = self.path(self.root).getFileSystem(self._conf)
 
     def path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
+        return self._path_cls(p)
 
     def exists(self, p: str) -> bool:
         return self._fs.exists(self.path(p))
@@ -23,11 +34,11 @@ class FileSystem:
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self.path(p))
 
-    def list_names(self, p: str, dirs_only: bool = False) -> list[str]:
+    def list_names(self, p: str) -> list[str]:
+        """Entry names of a folder (empty when it does not exist)."""
         if not self.exists(p):
             return []
-        return sorted(s.getPath().getName() for s in self._fs.listStatus(self.path(p))
-                      if not dirs_only or s.isDirectory())
+        return sorted(st.getPath().getName() for st in self._fs.listStatus(self.path(p)))
 
     def rename(self, src: str, dst: str, make_parent: bool = True) -> None:
         if make_parent:
@@ -49,7 +60,7 @@ class FileSystem:
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self.path(p))
         try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            reader = self._reader_cls(self._stream_reader_cls(stream, "UTF-8"))
             lines = []
             line = reader.readLine()
             while line is not None:

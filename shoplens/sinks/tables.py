@@ -28,6 +28,7 @@ from shoplens import schemas
 from shoplens.sinks.fs import FileSystem
 
 STAGING, TXN, REPLACED = "_staging", "_txn", "_replaced"
+_DECLARED: dict[int, set] = {}  # tables declared per session, to skip repeated catalog calls
 
 
 @dataclass
@@ -60,12 +61,16 @@ def declare_table(spark: SparkSession, database: str, table: str, location: str,
     The catalog entry documents the table; data is read and written by path. A declared
     table already pointing elsewhere is re-pointed (external: no data is dropped).
     """
+    marker = (database, table, location)
+    if marker in _DECLARED.get(id(spark), set()):
+        return
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
     if spark.catalog.tableExists(f"{database}.{table}"):
         current = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
                    if r[0] == "Location"]
         if current and current[0][1].rstrip("/").endswith(location.split(":", 1)[-1].rstrip("/")):
+            _DECLARED.setdefault(id(spark), set()).add(marker)
             return
         spark.sql(f"DROP TABLE {name}")
     props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
@@ -77,17 +82,20 @@ def declare_table(spark: SparkSession, database: str, table: str, location: str,
         + (f"TBLPROPERTIES ({props}) " if props else "")
         + f"LOCATION '{location}'"
     )
+    _DECLARED.setdefault(id(spark), set()).add(marker)
 
 
 def recover(spark: SparkSession, root: str) -> int:
     """Finish publishing any run that was interrupted; returns how many were rolled forward."""
     fs = FileSystem(spark, root)
     done = 0
-    for name in fs.list_names(f"{root}/{TXN}"):
+    names = fs.list_names(f"{root}/{TXN}")
+    finished = {n[: -len(".done")] for n in names if n.endswith(".done")}
+    for name in names:
         if not name.endswith(".json"):
             continue
         label = name[: -len(".json")]
-        if fs.exists(f"{root}/{TXN}/{label}.done"):
+        if label in finished:
             continue
         intent = fs.read_json(f"{root}/{TXN}/{name}")
         _publish(fs, Publish(root, intent.get("run", label), intent["partition_col"],
@@ -111,7 +119,7 @@ def stage(df: DataFrame, root: str, partition_col: str | None = None,
     target = f"{root}/{STAGING}/{run}"
     out = df
     if single_file:
-        out = out.repartition(1)
+        out = out.coalesce(1)  # report-sized data only
     elif partition_col:
         out = out.hint("rebalance", partition_col)
     order = ([partition_col] if partition_col else []) + list(sort_within or [])
@@ -122,7 +130,7 @@ def stage(df: DataFrame, root: str, partition_col: str | None = None,
         writer = writer.partitionBy(partition_col)
     writer.parquet(target)
     if partition_col:
-        parts = [n for n in fs.list_names(target, dirs_only=True) if n.startswith(partition_col + "=")]
+        parts = [n for n in fs.list_names(target) if n.startswith(partition_col + "=")]
         return Publish(root, run, partition_col, parts)
     files = [n for n in fs.list_names(target) if n.startswith("part-")]
     return Publish(root, run, None, [], files=files)
@@ -152,18 +160,22 @@ def publish(spark: SparkSession, pub: Publish, retire=None, label: str | None =
 
     `retire(value) -> bool` selects existing partitions that must disappear even though the
     new rows do not touch them (a full refresh retires all, a range backfill those in range).
+    `label` names the commit record and keeps it after completion, so a caller replaying the
+    same unit of work (a stream batch) can test `committed`.
     """
     fs = FileSystem(spark, pub.root)
+    existing = set(fs.list_names(pub.root))
     if retire is not None and pub.partition_col:
-        existing = [n for n in fs.list_names(pub.root, dirs_only=True)
-                    if n.startswith(pub.partition_col + "=")]
-        pub.remove = [n for n in existing if n not in pub.partitions and retire(_partition_value(n))]
+        prefix = pub.partition_col + "="
+        pub.remove = sorted(n for n in existing if n.startswith(prefix) and n not in pub.partitions
+                            and retire(_partition_value(n)))
     pub.label = label
     # the intent record is the commit point: once it exists the run will be completed
     fs.write_json(f"{pub.root}/{TXN}/{pub.intent}.json",
                   {"run": pub.run, "partition_col": pub.partition_col, "partitions": pub.partitions,
                    "remove": pub.remove, "files": pub.files})
-    _publish(fs, pub, own=True)
+    _publish(fs, pub, own=True, existing=existing,
+             staged=set(pub.partitions) if pub.partition_col else set(pub.files))
     return pub
 
 
@@ -181,11 +193,11 @@ def move_partition(fs: FileSystem, pub: Publish, name: str, existing=None, stage
     fs.rename(src, dst, make_parent=False)
 
 
-def _publish(fs: FileSystem, pub: Publish, own: bool) -> None:
+def _publish(fs: FileSystem, pub: Publish, own: bool, existing=None, staged=None) -> None:
     """Idempotent publish; `own` is true only for the run that staged the data."""
     fs.mkdirs(f"{pub.root}/{REPLACED}/{pub.run}")
-    existing = set(fs.list_names(pub.root))
-    staged = set(fs.list_names(pub.staged))
+    existing = set(fs.list_names(pub.root)) if existing is None else existing
+    staged = set(fs.list_names(pub.staged)) if staged is None else staged
     if pub.partition_col:
         for name in pub.partitions:
             move_partition(fs, pub, name, existing, staged)
@@ -201,7 +213,11 @@ def _publish(fs: FileSystem, pub: Publish, own: bool) -> None:
         for n in pub.files:
             if n in staged:
                 fs.rename(f"{pub.staged}/{n}", f"{pub.root}/{n}", make_parent=False)
-    fs.write_text(f"{pub.root}/{TXN}/{pub.intent}.done", "")
+    if own and pub.label is None:
+        # this run's own record is no longer needed once everything is in place
+        fs.delete_own(f"{pub.root}/{TXN}/{pub.intent}.json")
+    else:
+        fs.write_text(f"{pub.root}/{TXN}/{pub.intent}.done", "")
     if own:
         fs.delete_own(pub.staged)
 
@@ -233,7 +249,7 @@ def partition_values(spark: SparkSession, root: str, partition_col: str) -> list
     """Published partition values, from the directory listing (no data is read)."""
     fs = FileSystem(spark, root)
     prefix = partition_col + "="
-    return [_partition_value(n) for n in fs.list_names(root, dirs_only=True) if n.startswith(prefix)]
+    return [_partition_value(n) for n in fs.list_names(root) if n.startswith(prefix)]
 
 
 def write_declared(df: DataFrame, root: str, schema: T.StructType, partition_col: str | None = None,

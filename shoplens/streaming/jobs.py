@@ -85,8 +85,10 @@ def hourly_purchases(events: DataFrame, allowed_hours: int = 48, skew_hours: int
     """
     rows = (events.withColumn("event_time", F.timestamp_micros("event_timestamp"))
             .withWatermark("event_time", f"{allowed_hours + skew_hours} hours"))
-    kept = kept_purchases(rows).where(F.col("event_timestamp").isNotNull())
-    window_end_micros = (F.floor(F.col("event_timestamp") / F.lit(MICROS_PER_HOUR)) + 1) * MICROS_PER_HOUR
+    kept = kept_purchases(rows).where(F.col("event_time").isNotNull())
+    # written on event_time so the optimizer keeps this test above the watermark node:
+    # every kept purchase, even one arriving too late to count, advances event time
+    window_end_micros = (F.floor(F.unix_micros("event_time") / F.lit(MICROS_PER_HOUR)) + 1) * MICROS_PER_HOUR
     on_time = F.unix_micros("ingested_at") <= window_end_micros + F.lit(allowed_hours * MICROS_PER_HOUR)
     g = kept.where(on_time).groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("purchases"),
