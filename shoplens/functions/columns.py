@@ -6,6 +6,7 @@ whole-stage code generation and never calls Python per row.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Business constants of the pipeline.
 DELETED_MARKER = "(data deleted)"  # medium marker of consent-deleted rows
@@ -135,7 +136,7 @@ def local_date_of_micros(col) -> Column:
     return date_of_micros(col, PROPERTY_UTC_OFFSET_HOURS)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(labels):
     import unicodedata
 

@@ -17,7 +17,10 @@ latest AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY user_pseudo_id
                    ORDER BY occurrence_date DESC, last_updated_date DESC,
-                            user_info.last_active_timestamp DESC NULLS LAST) AS rn
+                            user_info.last_active_timestamp DESC NULLS LAST,
+                            user_info.first_purchase_date DESC NULLS LAST, device.category DESC NULLS LAST,
+                            geo.country DESC NULLS LAST, user_ltv.purchases DESC NULLS LAST,
+                            user_ltv.revenue_in_usd DESC NULLS LAST) AS rn
         FROM ga_users) WHERE rn = 1
 ),
 ev AS (SELECT user_pseudo_id, count(*) AS n,

@@ -4,7 +4,10 @@ WITH daily AS (
         SELECT user_pseudo_id, occurrence_date, device.category AS device_category, geo.country AS country,
                privacy_info.is_ads_personalization_allowed AS ads_personalization,
                row_number() OVER (PARTITION BY user_pseudo_id, occurrence_date
-                   ORDER BY last_updated_date DESC, user_info.last_active_timestamp DESC NULLS LAST) AS rn
+                   ORDER BY last_updated_date DESC, user_info.last_active_timestamp DESC NULLS LAST,
+                            -- ties: the greatest remaining state, NULL lowest
+                            device.category DESC NULLS LAST, geo.country DESC NULLS LAST,
+                            privacy_info.is_ads_personalization_allowed DESC NULLS LAST) AS rn
         FROM ga_users) WHERE rn = 1
 ),
 marked AS (
