@@ -41,11 +41,7 @@ def _export(spark: SparkSession, data_dir: str, single_file: bool, job: str) ->
 
     ordered = ordered_report(monthly_report(purchase_facts(facts)))
     export.export_csv(export.report_as_text(ordered), path, single_file=single_file)
-    lines = export.read_exported_lines(spark, path)
-    # file name, then position inside the file: the export's own order
-    return (lines.withColumn("_f", F.col("_metadata.file_name"))
-            .withColumn("_i", F.monotonically_increasing_id())
-            .orderBy("_f", "_i").drop("_f", "_i"))
+    return export.read_exported_lines(spark, path)
 
 
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,21 @@ def export_csv(ordered: DataFrame, path: str, single_file: bool = False) -> None
     tables.publish(ordered.sparkSession, pub)
 
 
+EMPTY_SENTINEL = "\u0000empty\u0000"  # stands for a quoted empty field while parsing
+
+
 def read_exported_lines(spark, path: str) -> DataFrame:
-    """Data lines of an export, parsed back as text columns, in file-name then line order."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(
-        "report_month string, traffic_source_medium string, purchased_value_usd string, "
-        "total_purchased_items string, total_purchases string, avg_items_per_purchase string")
-        .csv(path))
+    """Data lines of an export, parsed back as text columns.
+
+    An unquoted empty field is NULL and a quoted empty field ("") the empty string: the
+    parser reports the latter through a sentinel, mapped back to "" here.
+    """
+    cols = ["report_month", "traffic_source_medium", "purchased_value_usd",
+            "total_purchased_items", "total_purchases", "avg_items_per_purchase"]
+    df = (spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_SENTINEL)
+          .option("multiLine", "true").schema(", ".join(f"{c} string" for c in cols)).csv(path))
+    # file name, then position inside the file: the export's own order
+    ordered = (df.withColumn("_f", F.col("_metadata.file_name"))
+               .withColumn("_i", F.monotonically_increasing_id()).orderBy("_f", "_i"))
+    return ordered.select(*[F.when(F.col(c) == EMPTY_SENTINEL, F.lit("")).otherwise(F.col(c)).alias(c)
+                            for c in cols])
