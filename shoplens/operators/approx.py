@@ -1,4 +1,4 @@
-"""Approximate aggregates for cheap dashboards: HyperLogLog++ distinct counts, quantile
+"""Approximate aggregates for cheap dashboards: HLL distinct-count sketches, quantile
 sketches, and a device-sampled report.
 
 All are mergeable sketches computed per task and combined after the shuffle, so their
@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import MONEY, medium_group, month_start
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps every estimate
-# within 5% with a wide margin.
-DISTINCT_RSD = 0.01
+# Distinct counts use the DataSketches HLL sketch built into Spark: it keeps exact coupon
+# lists while a group is small (where one HyperLogLog++ register collision would already
+# exceed a 5% error) and switches to 2^16 registers beyond, about 0.4% standard error.
+# Sketches are mergeable, so daily sketches can be rolled up to months without rescans.
+SKETCH_LG_K = 16
+
+
+def approx_distinct(col) -> F.Column:
+    """Aggregate: estimated number of distinct non-null values (0 for none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)), F.lit(0)).cast("long")
 # Quantile sketch accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,12 +30,12 @@ def approx_buyers_by_medium_month(facts: DataFrame) -> DataFrame:
     return facts.groupBy(
         month_start("event_date").alias("report_month"),
         medium_group("traffic_source_medium").alias("traffic_source_medium"),
-    ).agg(F.approx_count_distinct("user_pseudo_id", DISTINCT_RSD).alias("approx_buyers"))
+    ).agg(approx_distinct("user_pseudo_id").alias("approx_buyers"))
 
 
 def approx_daily_active_devices(events: DataFrame) -> DataFrame:
     return events.groupBy("event_date").agg(
-        F.approx_count_distinct("user_pseudo_id", DISTINCT_RSD).alias("approx_devices"))
+        approx_distinct("user_pseudo_id").alias("approx_devices"))
 
 
 def approx_purchase_value_quantiles(facts: DataFrame) -> DataFrame:
@@ -58,7 +65,7 @@ def sampled_monthly_report(facts: DataFrame, percent: int = 10, salt: str = "")
         medium_group("traffic_source_medium").alias("traffic_source_medium"),
     ).agg(
         F.count(F.lit(1)).alias("sampled_purchases"),
-        F.approx_count_distinct(device, DISTINCT_RSD).alias("sampled_buyers"),
+        approx_distinct(device).alias("sampled_buyers"),
         F.sum(F.col("event_value_in_usd").cast(MONEY)).alias("_v"),
         F.sum("total_items").alias("_i"),
     )
