@@ -1,6 +1,6 @@
 """Readers for the raw exports and for tables written by the jobs."""
 
-from shoplens.sources.events import (  # noqa: F401
+from shoplens.sources.events import (
     preview,
     read_catalog,
     read_events,
@@ -8,4 +8,6 @@ from shoplens.sources.events import (  # noqa: F401
     read_users,
     shard_paths,
 )
-from shoplens.sources.tables import read_table  # noqa: F401
+from shoplens.sources.tables import read_table
+
+__all__ = ["preview", "read_catalog", "read_events", "read_shards", "read_users", "read_table", "shard_paths"]
