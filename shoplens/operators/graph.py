@@ -76,47 +76,45 @@ def page_transitions(events: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
     return prev.select(F.col("_prev.page").alias("src"), F.col("page").alias("dst"))
 
 
-def page_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-              check_every: int = 5, max_rounds: int = 1000) -> DataFrame:
+def page_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-13,
+              check_every: int = 10, max_rounds: int = 3000) -> DataFrame:
     """PageRank over the page-transition graph, iterated to its fixed point.
 
-    Out-weights are normalised per page; the rank of pages with no out-edge is spread
-    evenly over all pages. Rounds run lazily in groups of `check_every` between
-    checkpoints; the L1 change of the last round decides convergence.
+    Out-weights are normalised per page, and a page without out-edges spreads its rank
+    evenly over all pages, the same distribution as the random jump. For that case the
+    PageRank vector is the L1-normalised solution y of  y = d * P^T y + (1 - d) / n  with
+    the dangling rows of P left empty, so each round is one join with the links and one
+    aggregation per target page, referencing the previous round only once. Rounds run
+    lazily in groups of `check_every` between checkpoints; the L1 change of the last round
+    decides convergence (it shrinks by the factor d every round).
     """
     pairs = page_transitions(events)
-    edges = _cut(pairs.where(F.col("src").isNotNull())
-                 .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")))
-    nodes = _cut(pairs.select(F.col("dst").alias("page")).distinct())
+    edges = pairs.where(F.col("src").isNotNull()).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = _cut(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
-    n = nodes.agg(F.count(F.lit(1)).cast("double").alias("n")).withColumn("_k", F.lit(1))
-    ranks = nodes.withColumn("_k", F.lit(1)).join(F.broadcast(n), "_k").select(
-        "page", (F.lit(1.0) / F.col("n")).alias("rank"))
-    ranks = _cut(ranks)
-    sources = links.select(F.col("src").alias("page")).distinct()
-
-    def step(r: DataFrame) -> DataFrame:
-        contrib = links.join(r.withColumnRenamed("page", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c"))
-        dangling = (r.join(sources, "page", "left_anti").agg(F.sum("rank").alias("dm"))
-                    .withColumn("_k", F.lit(1)).join(F.broadcast(n), "_k"))
-        base = nodes.join(contrib, nodes["page"] == contrib["dst"], "left").withColumn("_k", F.lit(1))
-        return base.join(F.broadcast(dangling), "_k").select(
-            "page",
-            ((1 - damping) / F.col("n")
-             + damping * (F.coalesce("c", F.lit(0.0)) + F.coalesce("dm", F.lit(0.0)) / F.col("n")))
-            .alias("rank"))
+    pages = pairs.select(F.col("dst").alias("page")).distinct()
+    n = pages.agg(F.count(F.lit(1)).cast("double").alias("n")).withColumn("_k", F.lit(1))
+    nodes = _cut(pages.withColumn("_k", F.lit(1)).join(F.broadcast(n), "_k")
+                 .select("page", ((1 - damping) / F.col("n")).alias("jump")))
+    y = _cut(nodes.select("page", F.col("jump").alias("y")))
+
+    def step(prev: DataFrame) -> DataFrame:
+        contrib = (links.join(prev.select(F.col("page").alias("src"), "y"), "src")
+                   .groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("c")))
+        return (nodes.join(contrib, F.col("page") == F.col("dst"), "left")
+                .select("page", (F.col("jump") + damping * F.coalesce("c", F.lit(0.0))).alias("y")))
 
     for _ in range(0, max_rounds, check_every):
-        before = ranks
+        before = y
         for _ in range(check_every - 1):
             before = step(before)
-        before = _cut(before) if check_every > 1 else ranks
+        before = _cut(before) if check_every > 1 else y
         last = _cut(step(before))
-        delta = (last.join(before.withColumnRenamed("rank", "r0"), "page")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("r0")))).collect()[0][0] or 0.0)
-        ranks = last
+        delta = (last.join(before.select("page", F.col("y").alias("y0")), "page")
+                 .agg(F.sum(F.abs(F.col("y") - F.col("y0")))).collect()[0][0] or 0.0)
+        y = last
         if delta < tol:
             break
-    return ranks.select("page", F.col("rank").alias("page_rank"))
+    total = y.agg(F.sum("y").alias("t")).withColumn("_k", F.lit(1))
+    return (y.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+            .select("page", (F.col("y") / F.col("t")).alias("page_rank")))
