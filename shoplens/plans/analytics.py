@@ -44,10 +44,15 @@ def missed_late_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine rows breaking structural rules; stores them apart, returns them."""
+    """Validate raw rows on read: rows breaking a structural rule go to a quarantine table
+    (one row per rule broken), rows breaking none go on to the fact load. Returns the
+    quarantine as stored."""
+    from shoplens.sinks import loads
+
     ws = inputs.new_workspace(spark, "raw_event_quarantine")
     ev = _events(spark, data_dir)
     audits.raw_event_quarantine(ev).write.parquet(f"{ws}/quarantine")
+    loads.load_full_refresh(spark, audits.clean_events(ev), f"{ws}/facts")
     return spark.read.parquet(f"{ws}/quarantine")
 
 
