@@ -89,14 +89,18 @@ def load_merge(spark: SparkSession, events: DataFrame, root: str,
     if mark is None:
         return load_full_refresh(spark, events, root)
     since = mark - dt.timedelta(days=lookback_days)
-    batch = facts_of(newer_than(events, since)).where(F.col(DATE_COL) > F.lit(since))
-    stored = read_table(spark, root, schemas.FACT).where(F.col(DATE_COL) > F.lit(since))
-    touched = batch.select(DATE_COL).distinct()
-    stored_touched = stored.join(F.broadcast(touched), DATE_COL, "left_semi")
-    keys = batch.select(*schemas.FACT_KEY).distinct()
-    cond = [stored_touched[k].eqNullSafe(keys[k]) for k in schemas.FACT_KEY]
-    kept = stored_touched.join(keys, cond, "left_anti")
-    return write_facts(kept.unionByName(batch), root)
+    # the batch feeds three branches (touched dates, keys, new rows): keep it once
+    batch = facts_of(newer_than(events, since)).where(F.col(DATE_COL) > F.lit(since)).persist()
+    try:
+        stored = read_table(spark, root, schemas.FACT).where(F.col(DATE_COL) > F.lit(since))
+        touched = batch.select(DATE_COL).distinct()  # at most look-back plus new days
+        stored_touched = stored.join(F.broadcast(touched), DATE_COL, "left_semi")
+        keys = batch.select(*schemas.FACT_KEY).distinct()
+        cond = [stored_touched[k].eqNullSafe(keys[k]) for k in schemas.FACT_KEY]
+        kept = stored_touched.join(keys, cond, "left_anti")
+        return write_facts(kept.unionByName(batch), root)
+    finally:
+        batch.unpersist()
 
 
 def load_range(spark: SparkSession, events: DataFrame, root: str, start: dt.date,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -165,6 +167,7 @@ def start_late_routing(events: DataFrame, quarantine: str, facts_sink: str, chec
 # sessions with late rows ------------------------------------------------------------------
 
 SESSION_SCHEMA = "user_pseudo_id string, session_start bigint, session_end bigint, events bigint, purchases bigint"
+END_DAY = "end_day"
 
 
 def merge_sessions(intervals: DataFrame, gap_micros: int) -> DataFrame:
@@ -184,21 +187,25 @@ def merge_sessions(intervals: DataFrame, gap_micros: int) -> DataFrame:
         F.sum("events").alias("events"), F.sum("purchases").alias("purchases")).drop("_g")
 
 
+def _end_day(col: str = "session_end"):
+    return F.date_from_unix_date(F.floor(F.col(col) / F.lit(86_400_000_000)).cast("int")).cast("string")
+
+
 def start_session_stream(events: DataFrame, session_root: str, checkpoint: str,
-                         gap_micros: int = 1_800_000_000, buckets: int = 64,
-                         available_now: bool = True) -> StreamingQuery:
+                         gap_micros: int = 1_800_000_000, available_now: bool = True) -> StreamingQuery:
     """Maintain final inactivity sessions per device, late rows included.
 
-    The session table is partitioned by a hash bucket of the device. Each batch reads
-    the sessions of the buckets it touches, merges its events in as point intervals, and
-    replaces those buckets; sessions only ever grow or join, so the stored table equals
-    sessionising everything seen so far. A replayed batch is rejected by its recorded id.
+    The session table is partitioned by the UTC day a session ends. An event at time t
+    can only join sessions ending at or after t - gap, and sessions ending earlier can
+    never touch the merged result, so a batch reads and replaces only the partitions from
+    the day of (earliest event - gap) onward: the last day or two in normal operation, more
+    only for a late row. Merging is exact (see merge_sessions). The batch's commit record
+    is named after its id, so a batch replayed after a restart is skipped.
     """
     rows = (events.where(F.col("user_pseudo_id").isNotNull() & F.col("event_timestamp").isNotNull())
             .select("user_pseudo_id", F.col("event_timestamp").alias("session_start"),
                     F.col("event_timestamp").alias("session_end"), F.lit(1).cast("long").alias("events"),
                     (F.col("event_name") == PURCHASE).cast("long").alias("purchases")))
-    bucket = F.pmod(F.xxhash64("user_pseudo_id"), F.lit(buckets)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -206,16 +213,18 @@ def start_session_stream(events: DataFrame, session_root: str, checkpoint: str,
         tables.recover(spark, session_root)
         if tables.committed(spark, session_root, label):
             return  # this batch was applied before a restart
-        new = batch.withColumn("key_bucket", bucket)
-        touched = new.select("key_bucket").distinct()
-        merged = new
+        earliest = batch.agg(F.min("session_start")).collect()[0][0]  # one scalar per batch
+        if earliest is None:
+            return
+        first_day = str(dt.date(1970, 1, 1) + dt.timedelta(microseconds=earliest - gap_micros))
+        merged = batch
         if table_exists(spark, session_root):
-            stored = spark.read.schema(SESSION_SCHEMA + ", key_bucket int").parquet(session_root)
-            merged = new.unionByName(stored.join(F.broadcast(touched), "key_bucket", "left_semi")
-                                     .select(*new.columns))
-        out = merge_sessions(merged.drop("key_bucket"), gap_micros).withColumn("key_bucket", bucket)
-        tables.replace_partitions(out, session_root, "key_bucket", ["user_pseudo_id", "session_start"],
-                                  label=label)
+            stored = (spark.read.schema(SESSION_SCHEMA + f", {END_DAY} string").parquet(session_root)
+                      .where(F.col(END_DAY) >= first_day).select(*batch.columns))
+            merged = batch.unionByName(stored)
+        out = merge_sessions(merged, gap_micros).withColumn(END_DAY, _end_day())
+        tables.replace_partitions(out, session_root, END_DAY, ["user_pseudo_id", "session_start"],
+                                  retire=lambda day: day >= first_day, label=label)
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
@@ -223,7 +232,7 @@ def start_session_stream(events: DataFrame, session_root: str, checkpoint: str,
 
 def read_sessions(spark: SparkSession, session_root: str) -> DataFrame:
     """Stored sessions with their index per device (1, 2, ... in time order)."""
-    s = spark.read.schema(SESSION_SCHEMA + ", key_bucket int").parquet(session_root)
+    s = spark.read.schema(SESSION_SCHEMA + f", {END_DAY} string").parquet(session_root)
     w = Window.partitionBy("user_pseudo_id").orderBy("session_start")
     return s.select("user_pseudo_id", F.row_number().over(w).cast("long").alias("session_index"),
                     "session_start", "session_end", "events", "purchases")

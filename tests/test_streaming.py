@@ -68,8 +68,8 @@ def test_session_stream_with_late_rows_equals_batch(spark, workdir):
           event_row(base, "20240101", "page_view", "d2", None, None, None, None)]
     b3 = [event_row(base + k * gap, "20240101", "page_view", "d1", None, None, None, None) for k in range(2, 10)]
     glob = _arrivals(spark, f"{workdir}/in", [b1, b2, b3])
-    jobs.start_session_stream(jobs.read_event_stream(spark, glob, 1), f"{workdir}/s", f"{workdir}/ckpt",
-                              buckets=4).awaitTermination()
+    jobs.start_session_stream(jobs.read_event_stream(spark, glob, 1), f"{workdir}/s",
+                              f"{workdir}/ckpt").awaitTermination()
     got = _sorted(jobs.read_sessions(spark, f"{workdir}/s"))
     expected = _sorted(inactivity_sessions(spark.read.schema(schemas.RAW_EVENT).parquet(glob)))
     assert got == expected and len(got) == 2
