@@ -78,15 +78,11 @@ def dense_rank(sessions, d=0.85):
     for s in sessions.values():
         for a, b in zip(s, s[1:]):
             w[idx[a], idx[b]] += 1
+    out = w.sum(axis=1)
+    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
     r = np.full(n, 1.0 / n)
     for _ in range(2000):
-        out = w.sum(axis=1)
-        contrib = np.zeros(n)
-        for i in range(n):
-            if out[i] > 0:
-                contrib += r[i] * w[i] / out[i]
-        dangling = r[out == 0].sum()
-        r = (1 - d) / n + d * (contrib + dangling / n)
+        r = (1 - d) / n + d * (p.T @ r + r[out == 0].sum() / n)
     return dict(zip(pages, r))
 
 
@@ -98,3 +94,45 @@ def test_page_rank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for p in expected:
         assert abs(got[p] - expected[p]) < 1e-9
+
+
+def test_identity_components_on_the_export_match_union_find(spark, data_root):
+    import os
+
+    import duckdb
+
+    from shoplens.plans import analytics
+
+    d = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    pairs = con.sql(f"SELECT user_pseudo_id, user_id FROM read_parquet('{d}/ga_events.parquet') "
+                    "WHERE user_pseudo_id IS NOT NULL").fetchall()
+    got = {r.user_pseudo_id: (r.person_key, r.devices, r.customer_ids)
+           for r in analytics.identity_stitching(spark, d).collect()}
+    assert got == union_find(pairs)
+
+
+def test_page_rank_on_the_export_matches_dense_iteration(spark, data_root):
+    import os
+
+    import duckdb
+
+    from shoplens.plans import analytics
+
+    d = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    rows = con.sql(f"""
+        SELECT user_pseudo_id, list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS s,
+               event_timestamp AS ts,
+               list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS page
+        FROM read_parquet('{d}/ga_events.parquet') WHERE event_name = 'page_view'""").fetchall()
+    sessions = {}
+    for device, sid, ts, page in rows:
+        if device is None or sid is None or ts is None or page is None:
+            continue
+        sessions.setdefault((device, sid), []).append((ts, page))
+    ordered = {k: [p for _, p in sorted(v)] for k, v in sessions.items()}
+    expected = dense_rank(ordered)
+    got = {r.page: r.page_rank for r in analytics.page_transition_rank(spark, d).collect()}
+    assert set(got) == set(expected)
+    assert max(abs(got[p] - expected[p]) for p in expected) < 1e-9
