@@ -55,16 +55,19 @@ def report_csv_single(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assertion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the three fact rules and four report rules; store violations; pass/fail per rule."""
+    """Run the three fact rules and the four report rules, store violating rows under the
+    assertions folder (only when there are any), and report pass or fail per rule.
+
+    Each layer is checked in one aggregate over its rows; the summary is built from those
+    seven counts.
+    """
     from shoplens.operators.facts import purchase_facts
 
     wh = Warehouse(inputs.new_workspace(spark, "assertion_summary"))
     facts = purchase_facts(inputs.events(spark, data_dir, schemas.FACT_SOURCE))
-    fact_viol = quality.fact_assertions(facts)
-    report_viol = quality.report_assertions(monthly_report(facts))
-    fact_viol.write.parquet(f"{wh.assertions}/silver")
-    report_viol.write.parquet(f"{wh.assertions}/gold")
-    stored_f = spark.read.parquet(f"{wh.assertions}/silver")
-    stored_r = spark.read.parquet(f"{wh.assertions}/gold")
-    return quality.rule_summary({"silver": (stored_f, quality.FACT_RULES),
-                                 "gold": (stored_r, quality.REPORT_RULES)})
+    counts = [("silver", rule, n) for rule, n in
+              check(facts, quality.FACT_RULES, wh.assertions, "silver").items()]
+    counts += [("gold", rule, n) for rule, n in
+               check(monthly_report(facts), quality.REPORT_RULES, wh.assertions, "gold").items()]
+    return spark.createDataFrame([(layer, rule, n, n == 0) for layer, rule, n in counts],
+                                 "layer string, rule string, violations bigint, passed boolean")
