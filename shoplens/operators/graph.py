@@ -21,40 +21,70 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def identity_components(events: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _undirected(pairs: DataFrame) -> DataFrame:
+    """Distinct edges (a, b) with a < b, self-loops dropped."""
+    return (pairs.where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every neighbour larger than u is re-linked to the smallest node around u."""
+    adj = _both_ways(edges)
+    low = adj.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return _undirected(adj.where(F.col("v") > F.col("u")).join(low, "u")
+                       .select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """u and its smaller neighbours are all re-linked to the smallest of them."""
+    adj = _both_ways(edges).where(F.col("v") < F.col("u"))
+    low = adj.groupBy("u").agg(F.min("v").alias("m"))
+    linked = adj.join(low, "u")
+    return _undirected(linked.select(F.col("v").alias("a"), F.col("m").alias("b"))
+                       .unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))))
+
+
+def identity_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Devices linked through shared signed-in customer ids, transitively.
 
-    Bipartite min-label propagation: each customer takes the smallest device label among
-    its devices, each device the smallest label among its customers, until no label
-    changes. Labels start as the device's own id, so a component ends labelled with its
-    smallest device id. Edges are de-duplicated first, so a device seen on many rows
-    counts once per customer.
+    Connected components by alternating large-star and small-star rounds (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014): each round is a few grouped
+    aggregations and joins over the edge list, and the number of rounds grows with the
+    logarithm of the component size, not with the length of the longest chain. Device ids
+    are prefixed "0" and customer ids "1", so every component ends as a star around its
+    smallest device. Edges are de-duplicated first: a device seen on many rows counts once
+    per customer. Each round is checkpointed; only a count of non-star edges reaches the
+    driver.
     """
     dev = F.col("user_pseudo_id")
-    edges = (events.where(dev.isNotNull() & F.col("user_id").isNotNull())
-             .select(dev.alias("d"), F.col("user_id").alias("c")).distinct())
-    edges = _cut(edges)
-    labels = _cut(events.where(dev.isNotNull()).select(dev.alias("d")).distinct()
-                  .withColumn("label", F.col("d")))
+    devices = events.where(dev.isNotNull()).select(F.concat(F.lit("0"), dev).alias("node")).distinct()
+    edges = _cut(_undirected(events.where(dev.isNotNull() & F.col("user_id").isNotNull()).select(
+        F.concat(F.lit("0"), dev).alias("a"), F.concat(F.lit("1"), F.col("user_id")).alias("b"))))
     for _ in range(max_rounds):
-        cust = edges.join(labels, "d").groupBy("c").agg(F.min("label").alias("cl"))
-        via = edges.join(cust, "c").groupBy("d").agg(F.min("cl").alias("nl"))
-        new = (labels.join(via, "d", "left")
-               .select("d", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.col("nl") < F.col("label")).alias("_changed")))
-        new = _cut(new)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
+        edges = _cut(_small_star(_large_star(edges)))
+        # a star: no edge's smaller end is the larger end of another edge
+        if edges.select(F.col("a").alias("b")).join(edges.select("b"), "b", "left_semi").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
-    cust = edges.join(labels, "d").groupBy("c").agg(F.min("label").alias("label"))
-    devices = labels.groupBy("label").agg(F.count(F.lit(1)).alias("devices"))
-    customers = cust.groupBy("label").agg(F.count(F.lit(1)).alias("customer_ids"))
-    return (labels.join(devices, "label").join(customers, "label", "left")
-            .select(F.col("d").alias("user_pseudo_id"), F.col("label").alias("person_key"),
-                     "devices", F.coalesce("customer_ids", F.lit(0)).cast("long").alias("customer_ids")))
+    root_of = edges.select(F.col("b").alias("node"), F.col("a").alias("root")).unionByName(
+        edges.select(F.col("a").alias("node"), F.col("a").alias("root"))).distinct()
+    nodes = devices.unionByName(edges.select(F.col("b").alias("node"))).distinct()
+    labelled = nodes.join(root_of, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"))
+    sizes = labelled.groupBy("root").agg(
+        F.count_if(F.col("node").startswith("0")).alias("devices"),
+        F.count_if(F.col("node").startswith("1")).alias("customer_ids"))
+    return (labelled.where(F.col("node").startswith("0")).join(sizes, "root")
+            .select(F.expr("substring(node, 2)").alias("user_pseudo_id"),
+                    F.expr("substring(root, 2)").alias("person_key"),
+                    F.col("devices").cast("long").alias("devices"),
+                    F.col("customer_ids").cast("long").alias("customer_ids")))
 
 
 def page_transitions(events: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:

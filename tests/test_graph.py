@@ -96,6 +96,18 @@ def test_page_rank_matches_dense_power_iteration(spark):
         assert abs(got[p] - expected[p]) < 1e-9
 
 
+def test_identity_components_on_a_long_chain(spark):
+    # made-up ids: one chain d000-c000-d001-c001-... of 120 devices, plus its reverse order
+    pairs = []
+    for i in range(120):
+        pairs.append((f"d{i:03d}", f"c{i:03d}"))
+        pairs.append((f"d{i + 1:03d}", f"c{i:03d}"))
+    pairs += [(f"e{119 - i:03d}", f"f{i:03d}") for i in range(60)] + [(f"e{118 - i:03d}", f"f{i:03d}") for i in range(60)]
+    got = {r.user_pseudo_id: (r.person_key, r.devices, r.customer_ids)
+           for r in identity_components(_id_events(spark, pairs)).collect()}
+    assert got == union_find(pairs)
+
+
 def test_identity_components_on_the_export_match_union_find(spark, data_root):
     import os
 
