@@ -76,3 +76,29 @@ def sampled_monthly_report(facts: DataFrame, percent: int = 10, salt: str = "")
         F.round(F.col("_i") * scale).cast("long").alias("est_total_purchased_items"),
         F.lit(percent / 100.0).alias("sample_fraction"),
     )
+
+
+def daily_medium_partials(facts: DataFrame) -> DataFrame:
+    """Mergeable daily partials per medium: exact value sum, items, purchases and a buyer
+    sketch. Stored once, they roll up to any coarser grain without rescanning facts."""
+    return facts.groupBy(
+        F.col("event_date"), medium_group("traffic_source_medium").alias("traffic_source_medium"),
+    ).agg(
+        F.sum(F.col("event_value_in_usd").cast(MONEY)).alias("value_exact"),
+        F.sum("total_items").alias("items"),
+        F.count(F.lit(1)).alias("purchases"),
+        F.hll_sketch_agg("user_pseudo_id", SKETCH_LG_K).alias("buyer_sketch"),
+    )
+
+
+def weekly_medium_report(facts: DataFrame) -> DataFrame:
+    """Weekly (Monday-start) value, items, purchases and approximate distinct buyers per
+    medium, rolled up from the daily partials: sums add, sketches merge."""
+    daily = daily_medium_partials(facts)
+    g = daily.groupBy(F.trunc("event_date", "week").alias("week_start"), "traffic_source_medium").agg(
+        F.round(F.sum("value_exact"), 2).cast("double").alias("purchased_value_usd"),
+        F.sum("items").cast("long").alias("total_purchased_items"),
+        F.sum("purchases").cast("long").alias("total_purchases"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyer_sketch")).cast("long").alias("approx_buyers"),
+    )
+    return g

@@ -153,6 +153,11 @@ def approx_purchase_value_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return approx.approx_purchase_value_quantiles(_facts(spark, data_dir))
 
 
+def weekly_medium_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly report per medium rolled up from mergeable daily partials."""
+    return approx.weekly_medium_report(_facts(spark, data_dir))
+
+
 def sampled_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sampled_monthly_report(_facts(spark, data_dir))
 

@@ -85,3 +85,26 @@ def test_value_forecast_is_non_negative_and_one_row_per_device(spark, data_root)
     f = analytics.lifetime_value_forecast(spark, d)
     assert f.where(F.col("predicted_value_usd_90d") < 0).count() == 0
     assert f.count() == f.select("user_pseudo_id").distinct().count()
+
+
+def test_weekly_rollup_matches_exact_weekly_figures(spark, data_root):
+    import datetime as dt
+
+    d = os.path.join(data_root, "sf0.01")
+    facts = purchase_facts(inputs.events(spark, d))
+    got = {(r.week_start, r.traffic_source_medium): r for r in approx.weekly_medium_report(facts).collect()}
+    exact = {}
+    for r in facts.collect():
+        week = r.event_date - dt.timedelta(days=r.event_date.weekday())
+        key = (week, r.traffic_source_medium if r.traffic_source_medium is not None else "(not set)")
+        e = exact.setdefault(key, [0, 0, set()])
+        e[0] += 1
+        e[1] += r.total_items
+        if r.user_pseudo_id is not None:
+            e[2].add(r.user_pseudo_id)
+    assert set(got) == set(exact)
+    for key, (n, items, buyers) in exact.items():
+        row = got[key]
+        assert key[0].weekday() == 0
+        assert (row.total_purchases, row.total_purchased_items) == (n, items)
+        assert abs(row.approx_buyers - len(buyers)) <= 0.05 * len(buyers)
