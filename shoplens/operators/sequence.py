@@ -54,3 +54,20 @@ def number_flags(df: DataFrame, keys: list[str], order: list[str], flag: str) ->
                                 .alias("_offset"))
     return (rows.join(offsets, [*keys, "_b"], "left")
             .withColumn("_n", F.col("_offset") + F.col("_local")).drop("_offset", "_local"))
+
+
+def with_reach(df: DataFrame, keys: list[str], order: list[str], value: str,
+               bucket: Column) -> DataFrame:
+    """Add `_reach`: the largest `value` over all earlier rows of the same key in `order`.
+
+    Same two levels as with_previous: a running max inside each (key, bucket), and the
+    running max of earlier buckets' maxima from a window over one summary row per bucket.
+    `bucket` must be non-decreasing along `order` within a key.
+    """
+    local = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn("_b", bucket).withColumn("_lreach", F.max(value).over(local))
+    per_bucket = rows.groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
+    across = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_bucket.select(*keys, "_b", F.max("_bmax").over(across).alias("_breach"))
+    return (rows.join(earlier, [*keys, "_b"], "left")
+            .withColumn("_reach", F.greatest("_lreach", "_breach")).drop("_lreach", "_breach"))

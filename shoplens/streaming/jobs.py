@@ -13,6 +13,7 @@ from shoplens.functions import MONEY
 from shoplens.functions.columns import MICROS_PER_HOUR, PROPERTY_UTC_OFFSET_HOURS
 from shoplens.operators.facts import PURCHASE, enforce_fact_schema, kept_purchases, purchase_facts
 from shoplens.operators.report import monthly_report
+from shoplens.operators.sequence import HOUR_MICROS, number_flags, with_reach
 from shoplens.sinks import tables
 from shoplens.sources.tables import read_table, table_exists
 
@@ -170,21 +171,26 @@ SESSION_SCHEMA = "user_pseudo_id string, session_start bigint, session_end bigin
 END_DAY = "end_day"
 
 
-def merge_sessions(intervals: DataFrame, gap_micros: int) -> DataFrame:
+def merge_sessions(intervals: DataFrame, gap_micros: int,
+                   bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Merge per-device intervals (start, end, events, purchases) closer than the gap.
 
     Sessions are maximal runs with gaps <= gap_micros, so adding events can only extend
-    or join sessions; merging intervals by the same rule is exact. The running max of end
-    over earlier intervals decides where a new session starts.
+    or join sessions; merging intervals by the same rule is exact. An interval starts a new
+    session when it begins more than the gap after the furthest end of all earlier
+    intervals; that running maximum and the session numbering use the two-level ordering
+    of `sequence`, so a device with a large share of a batch is spread over time buckets.
     """
-    w = Window.partitionBy("user_pseudo_id").orderBy("session_start", "session_end")
-    reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = intervals.withColumn(
-        "_new", F.when(reach.isNull() | (F.col("session_start") - reach > gap_micros), 1).otherwise(0))
-    grouped = flagged.withColumn("_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return grouped.groupBy("user_pseudo_id", "_g").agg(
+    order = ["session_start", "session_end"]
+    keys = ["user_pseudo_id"]
+    bucket = F.floor(F.col("session_start") / F.lit(bucket_micros))
+    reached = with_reach(intervals, keys, order, "session_end", bucket)
+    flagged = reached.withColumn("_new", F.when(
+        F.col("_reach").isNull() | (F.col("session_start") - F.col("_reach") > gap_micros), 1).otherwise(0))
+    numbered = number_flags(flagged, keys, order, "_new")
+    return numbered.groupBy("user_pseudo_id", "_n").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("events").alias("events"), F.sum("purchases").alias("purchases")).drop("_g")
+        F.sum("events").alias("events"), F.sum("purchases").alias("purchases")).drop("_n")
 
 
 def _end_day(col: str = "session_end"):

@@ -62,3 +62,22 @@ def test_sessionisation_plan_has_no_window_over_the_device_alone(spark):
     plan = inactivity_sessions(df)._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_interval_merge_equals_sessions_of_all_points(spark):
+    """Merging stored sessions with new points gives the sessions of all points."""
+    from shoplens.streaming.jobs import merge_sessions
+
+    rows = _rows()
+    first, second = rows[::2], rows[1::2]
+    df1 = spark.createDataFrame(first, "user_pseudo_id string, event_timestamp long, event_name string")
+    stored = inactivity_sessions(df1).drop("session_index")
+    points = spark.createDataFrame(
+        [(d, t, t, 1, int(n == "purchase")) for d, t, n in second if d is not None and t is not None],
+        "user_pseudo_id string, session_start long, session_end long, events long, purchases long")
+    for bucket in (1_000_000, 3_600_000_000):
+        merged = merge_sessions(stored.unionByName(points), GAP_MICROS, bucket_micros=bucket)
+        got = sorted((r.user_pseudo_id, r.session_start, r.session_end, r.events, r.purchases)
+                     for r in merged.collect())
+        expected = sorted((d, *v) for (d, _), v in brute_force(rows).items())
+        assert got == expected
