@@ -63,3 +63,15 @@ def test_failed_fact_check_stores_rows_and_leaves_the_report(spark, workdir):
     # the bad rows are stored, so a re-run without new input still fails
     with pytest.raises(QualityError):
         refresh(spark, events_df(spark, bad), wh)
+
+
+def test_either_layer_can_run_alone(spark, workdir):
+    from shoplens.sinks import loads
+
+    wh = Warehouse(workdir)
+    result = refresh(spark, events_df(spark), wh, layers=("silver",))
+    assert set(result) == {"silver"} and stored_report(spark, wh).count() == 0
+    assert loads.stored_facts(spark, wh.facts).count() == 7
+    result = refresh(spark, events_df(spark), wh, layers=("gold",))
+    assert set(result) == {"gold"} and all(v == 0 for v in result["gold"].values())
+    assert stored_report(spark, wh).count() == 4
