@@ -11,67 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import SESSION_KEY, param_value
+from shoplens.operators.components import cut, star_components
 from shoplens.operators.sequence import HOUR_MICROS, with_previous
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    from shoplens.plans.inputs import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _undirected(pairs: DataFrame) -> DataFrame:
-    """Distinct edges (a, b) with a < b, self-loops dropped."""
-    return (pairs.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Every neighbour larger than u is re-linked to the smallest node around u."""
-    adj = _both_ways(edges)
-    low = adj.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return _undirected(adj.where(F.col("v") > F.col("u")).join(low, "u")
-                       .select(F.col("v").alias("a"), F.col("m").alias("b")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """u and its smaller neighbours are all re-linked to the smallest of them."""
-    adj = _both_ways(edges).where(F.col("v") < F.col("u"))
-    low = adj.groupBy("u").agg(F.min("v").alias("m"))
-    linked = adj.join(low, "u")
-    return _undirected(linked.select(F.col("v").alias("a"), F.col("m").alias("b"))
-                       .unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))))
-
-
 def identity_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Devices linked through shared signed-in customer ids, transitively.
 
-    Connected components by alternating large-star and small-star rounds (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014): each round is a few grouped
-    aggregations and joins over the edge list, and the number of rounds grows with the
-    logarithm of the component size, not with the length of the longest chain. Device ids
-    are prefixed "0" and customer ids "1", so every component ends as a star around its
-    smallest device. Edges are de-duplicated first: a device seen on many rows counts once
-    per customer. Each round is checkpointed; only a count of non-star edges reaches the
-    driver.
+    Device ids are prefixed "0" and customer ids "1", so every component ends as a star around its
+    smallest device. Edges are de-duplicated first: a device seen on many rows counts once per
+    customer.
     """
     dev = F.col("user_pseudo_id")
     devices = events.where(dev.isNotNull()).select(F.concat(F.lit("0"), dev).alias("node")).distinct()
-    edges = _cut(_undirected(events.where(dev.isNotNull() & F.col("user_id").isNotNull()).select(
-        F.concat(F.lit("0"), dev).alias("a"), F.concat(F.lit("1"), F.col("user_id")).alias("b"))))
-    for _ in range(max_rounds):
-        edges = _cut(_small_star(_large_star(edges)))
-        # a star: no edge's smaller end is the larger end of another edge
-        if edges.select(F.col("a").alias("b")).join(edges.select("b"), "b", "left_semi").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
+    edges = star_components(events.where(dev.isNotNull() & F.col("user_id").isNotNull()).select(
+        F.concat(F.lit("0"), dev).alias("a"), F.concat(F.lit("1"), F.col("user_id")).alias("b")), max_rounds)
     root_of = edges.select(F.col("b").alias("node"), F.col("a").alias("root")).unionByName(
         edges.select(F.col("a").alias("node"), F.col("a").alias("root"))).distinct()
     nodes = devices.unionByName(edges.select(F.col("b").alias("node"))).distinct()
@@ -121,12 +75,12 @@ def page_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-13,
     pairs = page_transitions(events)
     edges = pairs.where(F.col("src").isNotNull()).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = _cut(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    links = cut(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     pages = pairs.select(F.col("dst").alias("page")).distinct()
     n = pages.agg(F.count(F.lit(1)).cast("double").alias("n")).withColumn("_k", F.lit(1))
-    nodes = _cut(pages.withColumn("_k", F.lit(1)).join(F.broadcast(n), "_k")
+    nodes = cut(pages.withColumn("_k", F.lit(1)).join(F.broadcast(n), "_k")
                  .select("page", ((1 - damping) / F.col("n")).alias("jump")))
-    y = _cut(nodes.select("page", F.col("jump").alias("y")))
+    y = cut(nodes.select("page", F.col("jump").alias("y")))
 
     def step(prev: DataFrame) -> DataFrame:
         contrib = (links.join(prev.select(F.col("page").alias("src"), "y"), "src")
@@ -138,8 +92,8 @@ def page_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-13,
         before = y
         for _ in range(check_every - 1):
             before = step(before)
-        before = _cut(before) if check_every > 1 else y
-        last = _cut(step(before))
+        before = cut(before) if check_every > 1 else y
+        last = cut(step(before))
         delta = (last.join(before.select("page", F.col("y").alias("y0")), "page")
                  .agg(F.sum(F.abs(F.col("y") - F.col("y0")))).collect()[0][0] or 0.0)
         y = last
