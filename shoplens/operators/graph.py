@@ -99,6 +99,8 @@ def page_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-13,
         y = last
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"page ranks did not converge in {max_rounds} rounds")
     total = y.agg(F.sum("y").alias("t")).withColumn("_k", F.lit(1))
     return (y.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
             .select("page", (F.col("y") / F.col("t")).alias("page_rank")))

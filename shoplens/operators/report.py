@@ -45,8 +45,16 @@ def monthly_report(facts: DataFrame) -> DataFrame:
 
 def ordered_report(report: DataFrame) -> DataFrame:
     """Newest month first, highest value first (NULL last), then medium by code point."""
-    return report.orderBy(F.desc("report_month"), F.desc_nulls_last("purchased_value_usd"),
-                          F.asc("traffic_source_medium"))
+    return report.orderBy(*_presentation_order())
+
+
+def ordered_in_one_partition(report: DataFrame) -> DataFrame:
+    """The ordered report as a single partition, for an export to one file."""
+    return report.repartition(1).sortWithinPartitions(*_presentation_order())
+
+
+def _presentation_order() -> list:
+    return [F.desc("report_month"), F.desc_nulls_last("purchased_value_usd"), F.asc("traffic_source_medium")]
 
 
 def daily_medium_purchases(facts: DataFrame) -> DataFrame:

@@ -123,9 +123,10 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshots into a keyed state table (latest per device); return the state."""
     root = inputs.new_workspace(spark, "user_snapshot_latest") + "/user_state"
-    state.upsert_latest(spark, users_ops.snapshot_rows(inputs.users(spark, data_dir)), root)
-    stored = spark.read.parquet(root)
-    return stored.select("user_pseudo_id", *[n for n, _ in users_ops.STATE_COLUMNS])
+    snapshots = users_ops.snapshot_rows(inputs.users(spark, data_dir))
+    state.upsert_latest(spark, snapshots, root)
+    columns = ["user_pseudo_id", *[n for n, _ in users_ops.STATE_COLUMNS]]
+    return state.read_state(spark, root, snapshots.select(*columns).schema)
 
 
 def user_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ so the returned DataFrame stays readable after the job returns.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import quality
-from shoplens.operators.report import monthly_report, ordered_report
+from shoplens.operators.report import monthly_report, ordered_in_one_partition, ordered_report
 from shoplens.plans import inputs
 from shoplens.plans.refresh import Warehouse, check, rebuild_report, stored_report
 from shoplens.sinks import export, loads
@@ -22,7 +24,10 @@ def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(inputs.new_workspace(spark, "full_refresh_load"))
     loads.load_full_refresh(spark, inputs.events(spark, data_dir, schemas.FACT_SOURCE), wh.facts)
     stored = loads.stored_facts(spark, wh.facts)
-    check(stored, quality.FACT_RULES[:2], wh.assertions, "silver")
+    broken = check(stored, quality.FACT_RULES[:2], wh.assertions, "silver")
+    if any(broken.values()):
+        # the table holds all facts either way; the broken rows are also stored with the assertions
+        logging.getLogger(__name__).warning("facts lack required values: %s", broken)
     return stored
 
 
@@ -39,7 +44,7 @@ def _export(spark: SparkSession, data_dir: str, single_file: bool, job: str) ->
     facts = inputs.events(spark, data_dir, schemas.FACT_SOURCE)
     from shoplens.operators.facts import purchase_facts
 
-    ordered = ordered_report(monthly_report(purchase_facts(facts)))
+    ordered = (ordered_in_one_partition if single_file else ordered_report)(monthly_report(purchase_facts(facts)))
     export.export_csv(export.report_as_text(ordered), path, single_file=single_file)
     return export.read_exported_lines(spark, path)
 

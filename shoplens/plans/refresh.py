@@ -70,12 +70,13 @@ def stored_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 def rebuild_report(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
     """Replace the stored report from all stored facts, then check the stored report."""
+    report = monthly_report(loads.stored_facts(spark, wh.facts))
+    tables.write_declared(report, wh.report, schemas.REPORT, sort_within=["report_month"])
     tables.declare_table(spark, "gold", "top_traffic_source_medium", wh.report, schemas.REPORT,
                          REPORT_COMMENT, required=schemas.REPORT_REQUIRED,
                          column_comments=schemas.REPORT_COMMENTS,
-                         properties={"layer": "gold", "grain": "month_medium", "refresh": "daily"})
-    report = monthly_report(loads.stored_facts(spark, wh.facts))
-    tables.write_declared(report, wh.report, schemas.REPORT, sort_within=["report_month"])
+                         properties={"layer": "gold", "grain": "month_medium", "refresh": "daily"},
+                         database_comment="Reports built from the purchase facts")
     return check(stored_report(spark, wh), quality.REPORT_RULES, wh.assertions, "gold")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.sinks import tables
+from shoplens.sources.tables import current_folder
 
 CSV_OPTIONS = {
     "header": "true",
@@ -47,12 +48,12 @@ def export_csv(ordered: DataFrame, path: str, single_file: bool = False) -> None
 
     The ordered DataFrame is range-partitioned by its sort, so part files in name order
     hold the rows in order. `single_file` funnels the rows into one task and one file:
-    meant for report-sized data only.
+    meant for report-sized data only. Merging partitions promises no order, so rows for a
+    single file should come in one partition.
     """
     out = ordered.coalesce(1) if single_file else ordered
-    fs_root = path.rstrip("/")
-    pub = tables.stage_csv(out, fs_root, CSV_OPTIONS)
-    tables.publish(ordered.sparkSession, pub)
+    root = path.rstrip("/")
+    tables.commit(ordered.sparkSession, root, tables.write_csv_run(out, root, CSV_OPTIONS))
 
 
 EMPTY_SENTINEL = "\u0000empty\u0000"  # stands for a quoted empty field while parsing
@@ -67,7 +68,7 @@ def read_exported_lines(spark, path: str) -> DataFrame:
     cols = ["report_month", "traffic_source_medium", "purchased_value_usd",
             "total_purchased_items", "total_purchases", "avg_items_per_purchase"]
     df = (spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_SENTINEL)
-          .option("multiLine", "true").schema(", ".join(f"{c} string" for c in cols)).csv(path))
+          .option("multiLine", "true").schema(", ".join(f"{c} string" for c in cols)).csv(current_folder(spark, path)))
     # file name, then position inside the file: the export's own order
     ordered = (df.withColumn("_f", F.col("_metadata.file_name"))
                .withColumn("_i", F.monotonically_increasing_id()).orderBy("_f", "_i"))

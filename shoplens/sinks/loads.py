@@ -7,8 +7,7 @@
   four-column key with NULL-safe equality, rewriting only the touched dates;
 * backfill: replace exactly the partitions of a date range, reading only its shards.
 
-Each load first rolls forward an interrupted earlier publish, so the mark it reads is never
-ahead of a date that was not fully written.
+The mark is read from the table's last commit, so it is never ahead of a date that was not fully written.
 """
 
 from __future__ import annotations
@@ -21,19 +20,22 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators.facts import enforce_fact_schema, purchase_facts
 from shoplens.sinks import tables
-from shoplens.sources.tables import read_table, table_exists
+from shoplens.sources.tables import read_table
 
 DATE_COL = "event_date"
 CLUSTER = ["traffic_source_medium"]
 EPOCH = dt.date(1970, 1, 1)
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 FACT_TABLE_COMMENT = "Purchase events with the traffic medium, one row per purchase event"
 
 
 def high_water_mark(spark: SparkSession, root: str) -> dt.date | None:
-    """Greatest stored event_date, from the partition listing (no data file is opened)."""
-    tables.recover(spark, root)
-    values = tables.partition_values(spark, root, DATE_COL)
-    return max(dt.date.fromisoformat(v) for v in values) if values else None
+    """Greatest stored event_date, from the last commit (no data file is opened).
+
+    Facts without a date are stored too, for the checks to report; they have no say in the mark.
+    """
+    dates = [dt.date.fromisoformat(v) for v in tables.partition_values(spark, root) if v != NO_DATE]
+    return max(dates, default=None)
 
 
 def newer_than(events: DataFrame, mark: dt.date, lookback_days: int = 0) -> DataFrame:
@@ -55,36 +57,35 @@ def declare_fact_table(spark: SparkSession, root: str, database: str = "silver",
     tables.declare_table(
         spark, database, table, root, schemas.FACT, FACT_TABLE_COMMENT, partition_by=DATE_COL,
         required=schemas.FACT_REQUIRED, column_comments=schemas.FACT_COMMENTS,
-        properties={"layer": "silver", "grain": "purchase_event", "refresh": "daily"})
+        properties={"layer": "silver", "grain": "purchase_event", "refresh": "daily"},
+        database_comment="Purchase facts, checked on every load")
 
 
-def write_facts(facts: DataFrame, root: str, retire=None) -> tables.Publish:
-    return tables.write_declared(facts, root, schemas.FACT, DATE_COL, CLUSTER, retire)
+def write_facts(facts: DataFrame, root: str, retire=None) -> None:
+    tables.write_declared(facts, root, schemas.FACT, DATE_COL, CLUSTER, retire)
+    declare_fact_table(facts.sparkSession, root)
 
 
-def load_full_refresh(spark: SparkSession, events: DataFrame, root: str) -> tables.Publish:
+def load_full_refresh(spark: SparkSession, events: DataFrame, root: str) -> None:
     """Rebuild the whole fact table; dates absent from the new rows disappear."""
-    declare_fact_table(spark, root)
-    return write_facts(facts_of(events), root, retire=lambda value: True)
+    write_facts(facts_of(events), root, retire=lambda value: True)
 
 
-def load_incremental(spark: SparkSession, events: DataFrame, root: str) -> tables.Publish:
+def load_incremental(spark: SparkSession, events: DataFrame, root: str) -> None:
     """Append the facts of dates after the stored mark (1970-01-01 for an empty table)."""
-    declare_fact_table(spark, root)
     mark = high_water_mark(spark, root) or EPOCH
     batch = facts_of(newer_than(events, mark)).where(F.col(DATE_COL) > F.lit(mark))
-    return write_facts(batch, root)
+    write_facts(batch, root)
 
 
 def load_merge(spark: SparkSession, events: DataFrame, root: str,
-               lookback_days: int = 3) -> tables.Publish:
+               lookback_days: int = 3) -> None:
     """Merge facts dated after (mark - lookback) on the four-column key.
 
     Stored rows whose key (NULL equal to NULL) matches any incoming row are replaced by
     the incoming rows; repeats inside the batch all stay. Only dates the batch touches are
     read (partition filter) and rewritten; a missing table gets a full build.
     """
-    declare_fact_table(spark, root)
     mark = high_water_mark(spark, root)
     if mark is None:
         return load_full_refresh(spark, events, root)
@@ -98,25 +99,22 @@ def load_merge(spark: SparkSession, events: DataFrame, root: str,
         keys = batch.select(*schemas.FACT_KEY).distinct()
         cond = [stored_touched[k].eqNullSafe(keys[k]) for k in schemas.FACT_KEY]
         kept = stored_touched.join(keys, cond, "left_anti")
-        return write_facts(kept.unionByName(batch), root)
+        write_facts(kept.unionByName(batch), root)
     finally:
         batch.unpersist()
 
 
 def load_range(spark: SparkSession, events: DataFrame, root: str, start: dt.date,
-               end: dt.date) -> tables.Publish:
+               end: dt.date) -> None:
     """Replace exactly the partitions dated in [start, end] with the facts of those dates.
 
     `events` should already be restricted to the range's shards (see read_events); the date
     test here keeps the result exact either way.
     """
-    declare_fact_table(spark, root)
     batch = facts_of(events).where(F.col(DATE_COL).between(F.lit(start), F.lit(end)))
-    return write_facts(batch, root,
-                       retire=lambda v: start <= dt.date.fromisoformat(v) <= end)
+    write_facts(batch, root, retire=lambda v: v != NO_DATE and start <= dt.date.fromisoformat(v) <= end)
 
 
 def stored_facts(spark: SparkSession, root: str) -> DataFrame:
     """The stored fact table with its declared schema and column order."""
-    tables.recover(spark, root) if table_exists(spark, root) else None
     return read_table(spark, root, schemas.FACT)

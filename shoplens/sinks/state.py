@@ -2,7 +2,7 @@
 
 The table is partitioned by a hash bucket of the key. A merge reads only the buckets its
 updates touch, keeps the newest row per key across stored and incoming rows, and
-replaces those buckets whole through the partition-swap commit.
+replaces those buckets whole in one commit.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ BUCKET = "key_bucket"
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, root: str, key: str = "user_pseudo_id",
-                  buckets: int = 64) -> tables.Publish:
-    tables.recover(spark, root)
+                  buckets: int = 64) -> None:
     upd = latest_per_device(updates, keys=(key,))
     upd = upd.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     cols = upd.columns
@@ -33,7 +32,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, root: str, key: str =
         merged = merged.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     else:
         merged = upd
-    return tables.replace_partitions(merged.select(*cols), root, BUCKET, [key])
+    tables.commit(spark, root, tables.write_run(merged.select(*cols), root, BUCKET, [key]))
 
 
 def read_state(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -1,263 +1,110 @@
-"""Declared Parquet tables and all-or-nothing partition replacement.
+"""Declared Parquet tables whose writes appear all at once.
 
-Plain Parquet has no transactions, and Spark refuses to overwrite a path it is reading.
-Every write here therefore goes in two steps:
+Every write goes in two steps:
 
-1. stage: Spark writes the new rows to `<table>/_staging/<run>/` (hidden from readers) and
-   its output committer marks the job complete;
-2. publish: a small intent record `<table>/_txn/<run>.json` lists the partitions, then each
-   staged partition directory is moved into place, the one it replaces is moved aside to
-   `<table>/_replaced/<run>/`, and `<table>/_txn/<run>.done` closes the run.
+1. write: Spark writes the new rows to a folder of their own, `<table>/run=<id>/`, their final place;
+2. commit: one small file, `<table>/_commits/<number>.json`, names the folders that are current from now on.
 
-A run that dies while staging leaves only hidden files. A run that dies while publishing
-leaves an intent without `.done`; the next writer (or `recover`) rolls it forward before
-doing anything else, so no reader or high-water mark ever sees a half-published run for
-longer than the interruption. Replaced data is moved aside, never deleted: a retention job
-of the platform empties `_replaced/`.
+The second step is a single rename, so a reader sees all of a run or none of it, and a run that dies at any
+point before leaves the table as it was: starting it again is all there is to recovery. Folders that are no
+longer current stay for readers that still use them; a retention job of the platform removes them.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.sinks.fs import FileSystem
-
-STAGING, TXN, REPLACED = "_staging", "_txn", "_replaced"
-_DECLARED: dict[int, set] = {}  # tables declared per session, to skip repeated catalog calls
-
-
-@dataclass
-class Publish:
-    """A staged write waiting to be moved into its table."""
-
-    root: str
-    run: str
-    partition_col: str | None
-    partitions: list[str]
-    remove: list[str] = field(default_factory=list)  # existing partitions to retire
-    files: list[str] = field(default_factory=list)  # staged files of an unpartitioned table
-    label: str | None = None  # name of the intent record; defaults to the run id
-
-    @property
-    def intent(self) -> str:
-        return self.label or self.run
-
-    @property
-    def staged(self) -> str:
-        return f"{self.root}/{STAGING}/{self.run}"
+from shoplens.sources.tables import COMMITS, WHOLE, last_commit
 
 
 def declare_table(spark: SparkSession, database: str, table: str, location: str,
                   schema: T.StructType, comment: str, partition_by: str | None = None,
                   required=(), column_comments: dict | None = None,
-                  properties: dict | None = None) -> None:
-    """Create the namespace and the described, labelled external table if absent.
+                  properties: dict | None = None, database_comment: str = "") -> None:
+    """Describe the stored table in the catalog and make SQL read what is committed now.
 
-    The catalog entry documents the table; data is read and written by path. A declared
-    table already pointing elsewhere is re-pointed (external: no data is dropped).
+    Call it after each commit. A table of that name at another location is declared anew; its data stays.
     """
-    marker = (database, table, location)
-    if marker in _DECLARED.get(id(spark), set()):
-        return
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{database}` COMMENT '{database_comment}'")
     name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        current = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-                   if r[0] == "Location"]
-        if current and current[0][1].rstrip("/").endswith(location.split(":", 1)[-1].rstrip("/")):
-            _DECLARED.setdefault(id(spark), set()).add(marker)
-            return
-        spark.sql(f"DROP TABLE {name}")
     props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+    folders = last_commit(spark, location)["folders"]
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # external: only the description goes
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(schema, column_comments, required)}) "
-        f"USING parquet "
+        f"CREATE TABLE {name} ({schemas.ddl(schema, column_comments, required)}) USING parquet "
         + (f"PARTITIONED BY (`{partition_by}`) " if partition_by else "")
         + f"COMMENT '{comment}' "
         + (f"TBLPROPERTIES ({props}) " if props else "")
-        + f"LOCATION '{location}'"
+        + f"LOCATION '{location}/{folders.get(WHOLE, '')}'"
     )
-    _DECLARED.setdefault(id(spark), set()).add(marker)
+    if partition_by and folders:
+        spark.sql(f"ALTER TABLE {name} ADD " + " ".join(
+            f"PARTITION (`{partition_by}` = '{_value(part)}') LOCATION '{location}/{folder}'"
+            for part, folder in folders.items()))
 
 
-def recover(spark: SparkSession, root: str) -> int:
-    """Finish publishing any run that was interrupted; returns how many were rolled forward."""
-    fs = FileSystem(spark, root)
-    done = 0
-    names = fs.list_names(f"{root}/{TXN}")
-    finished = {n[: -len(".done")] for n in names if n.endswith(".done")}
-    for name in names:
-        if not name.endswith(".json"):
-            continue
-        label = name[: -len(".json")]
-        if label in finished:
-            continue
-        intent = fs.read_json(f"{root}/{TXN}/{name}")
-        _publish(fs, Publish(root, intent.get("run", label), intent["partition_col"],
-                             intent["partitions"], intent["remove"], intent.get("files", []),
-                             label=label), own=False)
-        done += 1
-    return done
-
+def write_run(df: DataFrame, root: str, partition_col: str | None = None,
+              sort_within: list[str] | None = None) -> dict[str, str]:
+    """Write rows to a folder of their own (step 1); returns its parts and where they lie.
 
-def stage(df: DataFrame, root: str, partition_col: str | None = None,
-          sort_within: list[str] | None = None, single_file: bool = False) -> Publish:
-    """Write `df` to a hidden staging folder of the table (step 1).
-
-    Partitioned writes use the rebalance hint: adaptive execution splits a hot date into
-    several tasks and merges small dates, so file sizes stay even under skew. Rows are
-    sorted within files (clustering) so readers skip row groups on the sort columns.
+    Partitioned writes use the rebalance hint: adaptive execution splits a hot date into several tasks and
+    merges small dates. Rows are sorted within files, so readers skip row groups on the sort columns. An
+    unpartitioned table is report-sized and becomes one file.
     """
-    spark = df.sparkSession
-    fs = FileSystem(spark, root)
-    run = uuid.uuid4().hex
-    target = f"{root}/{STAGING}/{run}"
-    out = df
-    if single_file:
-        out = out.coalesce(1)  # report-sized data only
-    elif partition_col:
-        out = out.hint("rebalance", partition_col)
+    run = f"run={uuid.uuid4().hex}"
+    out = df.hint("rebalance", partition_col) if partition_col else df.repartition(1)
     order = ([partition_col] if partition_col else []) + list(sort_within or [])
     if order:
         out = out.sortWithinPartitions(*order)
-    writer = out.write.mode("errorifexists")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(target)
-    if partition_col:
-        parts = [n for n in fs.list_names(target) if n.startswith(partition_col + "=")]
-        return Publish(root, run, partition_col, parts)
-    files = [n for n in fs.list_names(target) if n.startswith("part-")]
-    return Publish(root, run, None, [], files=files)
-
-
-def stage_csv(df: DataFrame, root: str, options: dict) -> Publish:
-    """Stage rows as CSV part files, keeping the DataFrame's partitioning and row order."""
-    fs = FileSystem(df.sparkSession, root)
-    run = uuid.uuid4().hex
-    target = f"{root}/{STAGING}/{run}"
-    df.write.mode("errorifexists").options(**options).csv(target)
-    files = [n for n in fs.list_names(target) if n.startswith("part-")]
-    return Publish(root, run, None, [], files=files)
+    if not partition_col:
+        out.write.parquet(f"{root}/{run}")
+        return {WHOLE: run}
+    out.write.partitionBy(partition_col).parquet(f"{root}/{run}")
+    names = FileSystem(df.sparkSession, root).list_names(f"{root}/{run}")
+    return {n: f"{run}/{n}" for n in names if n.startswith(partition_col + "=")}
 
 
-def _partition_value(name: str) -> str:
-    return name.split("=", 1)[1]
+def write_csv_run(df: DataFrame, root: str, options: dict) -> dict[str, str]:
+    """Write rows as CSV part files, keeping the DataFrame's partitioning and row order."""
+    run = f"run={uuid.uuid4().hex}"
+    df.write.options(**options).csv(f"{root}/{run}")
+    return {WHOLE: run}
 
 
-def committed(spark: SparkSession, root: str, label: str) -> bool:
-    """Whether a publish recorded under `label` was committed (it may still need recover)."""
-    return FileSystem(spark, root).exists(f"{root}/{TXN}/{label}.json")
+def _value(part: str) -> str:
+    return part.split("=", 1)[1]
 
 
-def publish(spark: SparkSession, pub: Publish, retire=None, label: str | None = None) -> Publish:
-    """Move staged data into the table (step 2).
+def commit(spark: SparkSession, root: str, parts: dict[str, str], retire=None, label: str | None = None) -> None:
+    """Make written parts current in place of their predecessors (step 2).
 
-    `retire(value) -> bool` selects existing partitions that must disappear even though the
-    new rows do not touch them (a full refresh retires all, a range backfill those in range).
-    `label` names the commit record and keeps it after completion, so a caller replaying the
-    same unit of work (a stream batch) can test `committed`.
+    `retire(value) -> bool` selects other partitions that must disappear (a full refresh retires all, a
+    range backfill those in range). `label` names the unit of work, so that a caller that replays it can
+    see in the last commit that it is done. A second writer that commits at the same time fails.
     """
-    fs = FileSystem(spark, pub.root)
-    existing = set(fs.list_names(pub.root))
-    if retire is not None and pub.partition_col:
-        prefix = pub.partition_col + "="
-        pub.remove = sorted(n for n in existing if n.startswith(prefix) and n not in pub.partitions
-                            and retire(_partition_value(n)))
-    pub.label = label
-    # the intent record is the commit point: once it exists the run will be completed
-    fs.write_json(f"{pub.root}/{TXN}/{pub.intent}.json",
-                  {"run": pub.run, "partition_col": pub.partition_col, "partitions": pub.partitions,
-                   "remove": pub.remove, "files": pub.files})
-    _publish(fs, pub, own=True, existing=existing,
-             staged=set(pub.partitions) if pub.partition_col else set(pub.files))
-    return pub
-
-
-def move_partition(fs: FileSystem, pub: Publish, name: str, existing=None, staged=None) -> None:
-    """Swap one staged partition into place; idempotent, so a roll-forward may repeat it.
-
-    `existing`/`staged` are optional name sets from one listing each, sparing the per-name
-    existence probes when many partitions are published together.
-    """
-    src, dst = f"{pub.staged}/{name}", f"{pub.root}/{name}"
-    if not (name in staged if staged is not None else fs.exists(src)):
-        return  # already moved by the interrupted run
-    if name in existing if existing is not None else fs.exists(dst):
-        fs.rename(dst, f"{pub.root}/{REPLACED}/{pub.run}/{name}", make_parent=False)
-    fs.rename(src, dst, make_parent=False)
-
-
-def _publish(fs: FileSystem, pub: Publish, own: bool, existing=None, staged=None) -> None:
-    """Idempotent publish; `own` is true only for the run that staged the data."""
-    fs.mkdirs(f"{pub.root}/{REPLACED}/{pub.run}")
-    existing = set(fs.list_names(pub.root)) if existing is None else existing
-    staged = set(fs.list_names(pub.staged)) if staged is None else staged
-    if pub.partition_col:
-        for name in pub.partitions:
-            move_partition(fs, pub, name, existing, staged)
-        for name in pub.remove:
-            if name in existing:
-                fs.rename(f"{pub.root}/{name}", f"{pub.root}/{REPLACED}/{pub.run}/{name}",
-                          make_parent=False)
-    else:
-        new = set(pub.files)
-        for n in existing:
-            if n.startswith("part-") and n not in new:
-                fs.rename(f"{pub.root}/{n}", f"{pub.root}/{REPLACED}/{pub.run}/{n}", make_parent=False)
-        for n in pub.files:
-            if n in staged:
-                fs.rename(f"{pub.staged}/{n}", f"{pub.root}/{n}", make_parent=False)
-    if own and pub.label is None:
-        # this run's own record is no longer needed once everything is in place
-        fs.delete_own(f"{pub.root}/{TXN}/{pub.intent}.json")
-    else:
-        fs.write_text(f"{pub.root}/{TXN}/{pub.intent}.done", "")
-    if own:
-        fs.delete_own(pub.staged)
-
-
-def replace_partitions(df: DataFrame, root: str, partition_col: str,
-                       sort_within: list[str] | None = None, retire=None,
-                       label: str | None = None) -> Publish:
-    """Stage and publish: touched partitions are replaced whole, others keep their files.
-
-    `label` names the commit record, so a caller replaying the same unit of work (a
-    stream batch) can test `committed` and skip it.
-    """
-    spark = df.sparkSession
-    recover(spark, root)
-    return publish(spark, stage(df, root, partition_col, sort_within), retire, label)
-
-
-def replace_table(df: DataFrame, root: str, sort_within: list[str] | None = None) -> Publish:
-    """Replace a small unpartitioned table (a report) with one sorted file.
-
-    The old files stay readable until the new file is complete.
-    """
-    spark = df.sparkSession
-    recover(spark, root)
-    return publish(spark, stage(df, root, None, sort_within, single_file=True))
+    last = last_commit(spark, root)
+    kept = {p: f for p, f in last["folders"].items() if p not in parts and not (retire and retire(_value(p)))}
+    number = last["number"] + 1
+    path = f"{root}/{COMMITS}/{number:012d}.json"
+    fs = FileSystem(spark, root)
+    if fs.exists(path):
+        raise OSError(f"another run committed to {root} at the same time")
+    fs.write_json(path, {"number": number, "label": label, "folders": kept | parts})
 
 
-def partition_values(spark: SparkSession, root: str, partition_col: str) -> list[str]:
-    """Published partition values, from the directory listing (no data is read)."""
-    fs = FileSystem(spark, root)
-    prefix = partition_col + "="
-    return [_partition_value(n) for n in fs.list_names(root) if n.startswith(prefix)]
+def partition_values(spark: SparkSession, root: str) -> list[str]:
+    """Committed partition values; no data is read or listed."""
+    return [_value(p) for p in last_commit(spark, root)["folders"]]
 
 
 def write_declared(df: DataFrame, root: str, schema: T.StructType, partition_col: str | None = None,
-                   sort_within: list[str] | None = None, retire=None) -> Publish:
-    """Write rows with the declared column types and order."""
-    from pyspark.sql import functions as F
-
+                   sort_within: list[str] | None = None, retire=None, label: str | None = None) -> None:
+    """Write rows with the declared column types and order, and commit them."""
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    if partition_col:
-        return replace_partitions(typed, root, partition_col, sort_within, retire)
-    return replace_table(typed, root, sort_within)
+    commit(df.sparkSession, root, write_run(typed, root, partition_col, sort_within), retire, label)

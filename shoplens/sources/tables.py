@@ -1,26 +1,45 @@
-"""Reading tables written by the jobs, with their declared schema and column order."""
+"""Reading tables written by the jobs, with their declared schema and column order.
+
+A table's folder holds one folder per writing run and, under `_commits/`, one small file per commit that
+lists the folders current then. Readers follow the newest commit and change nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shoplens.sinks.fs import FileSystem
+
+COMMITS = "_commits"
+WHOLE = ""  # stands for the single part of an unpartitioned table
+
+
+def last_commit(spark: SparkSession, path: str) -> dict:
+    """number, label and folders (part of the table -> folder below its root) of the newest commit."""
+    fs = FileSystem(spark, path)
+    names = [n for n in fs.list_names(f"{path}/{COMMITS}") if n.endswith(".json") and not n.startswith(".")]
+    return fs.read_json(f"{path}/{COMMITS}/{names[-1]}") if names else {"number": 0, "label": None, "folders": {}}
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+    return bool(last_commit(spark, path)["folders"])
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds an unpartitioned table's files."""
+    return f"{path}/{last_commit(spark, path)['folders'][WHOLE]}"
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stored table with its declared schema, restoring the declared column order.
+    """The committed rows; a missing or empty table has none.
 
-    Partition columns come back last from a partitioned Parquet read; the final select puts
-    them where the declaration has them. A missing or empty table reads as no rows.
+    A DataFrame keeps reading the files of the commit it was made from.
     """
-    if not table_exists(spark, path):
+    folders = last_commit(spark, path)["folders"]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    reader = spark.read.schema(schema)
+    if WHOLE not in folders:
+        reader = reader.option("basePath", path)
+    return reader.parquet(*[f"{path}/{f}" for f in folders.values()]).select(*schema.names)

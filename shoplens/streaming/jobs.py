@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens import schemas
@@ -15,7 +16,7 @@ from shoplens.operators.facts import PURCHASE, enforce_fact_schema, kept_purchas
 from shoplens.operators.report import monthly_report
 from shoplens.operators.sequence import HOUR_MICROS, number_flags, with_reach
 from shoplens.sinks import tables
-from shoplens.sources.tables import read_table, table_exists
+from shoplens.sources.tables import last_commit, read_table, table_exists
 
 def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving export files as a stream, with the declared schema (no inference)."""
@@ -59,7 +60,7 @@ def start_report_stream(events: DataFrame, report_root: str, checkpoint: str,
 
     The aggregation state holds one row per (month, medium) with exact decimal sums;
     each batch replaces the small stored report with the complete current result through
-    the partition-swap commit, so a replayed batch rewrites the same report.
+    one commit, so a replayed batch rewrites the same report.
     """
     report = monthly_report(purchase_facts(events))
 
@@ -136,7 +137,7 @@ def start_dedup_stream(events: DataFrame, sink: str, checkpoint: str,
 
 def hours_after_close(late_hours: int = 72):
     """(hours_late, is_late): the shard date closes at the next local midnight (UTC-8)."""
-    close = F.unix_micros(F.to_timestamp(F.date_add(F.to_date("event_date", "yyyyMMdd"), 1))) \
+    close = (F.unix_date(F.to_date("event_date", "yyyyMMdd")).cast("long") + 1) * F.lit(24 * MICROS_PER_HOUR) \
         - F.lit(PROPERTY_UTC_OFFSET_HOURS * MICROS_PER_HOUR)
     delta = F.unix_micros("ingested_at") - close
     return F.floor(delta / F.lit(MICROS_PER_HOUR)).cast("long"), delta > late_hours * MICROS_PER_HOUR
@@ -167,8 +168,11 @@ def start_late_routing(events: DataFrame, quarantine: str, facts_sink: str, chec
 
 # sessions with late rows ------------------------------------------------------------------
 
-SESSION_SCHEMA = "user_pseudo_id string, session_start bigint, session_end bigint, events bigint, purchases bigint"
 END_DAY = "end_day"
+STORED_SESSION = T.StructType(
+    [T.StructField("user_pseudo_id", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("session_start", "session_end", "events", "purchases")]
+    + [T.StructField(END_DAY, T.StringType())])
 
 
 def merge_sessions(intervals: DataFrame, gap_micros: int,
@@ -216,8 +220,7 @@ def start_session_stream(events: DataFrame, session_root: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         label = f"batch-{batch_id}"
-        tables.recover(spark, session_root)
-        if tables.committed(spark, session_root, label):
+        if last_commit(spark, session_root)["label"] == label:
             return  # this batch was applied before a restart
         earliest = batch.agg(F.min("session_start")).collect()[0][0]  # one scalar per batch
         if earliest is None:
@@ -225,12 +228,12 @@ def start_session_stream(events: DataFrame, session_root: str, checkpoint: str,
         first_day = str(dt.date(1970, 1, 1) + dt.timedelta(microseconds=earliest - gap_micros))
         merged = batch
         if table_exists(spark, session_root):
-            stored = (spark.read.schema(SESSION_SCHEMA + f", {END_DAY} string").parquet(session_root)
+            stored = (read_table(spark, session_root, STORED_SESSION)
                       .where(F.col(END_DAY) >= first_day).select(*batch.columns))
             merged = batch.unionByName(stored)
         out = merge_sessions(merged, gap_micros).withColumn(END_DAY, _end_day())
-        tables.replace_partitions(out, session_root, END_DAY, ["user_pseudo_id", "session_start"],
-                                  retire=lambda day: day >= first_day, label=label)
+        tables.write_declared(out, session_root, STORED_SESSION, END_DAY, ["user_pseudo_id", "session_start"],
+                              retire=lambda day: day >= first_day, label=label)
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
@@ -238,7 +241,7 @@ def start_session_stream(events: DataFrame, session_root: str, checkpoint: str,
 
 def read_sessions(spark: SparkSession, session_root: str) -> DataFrame:
     """Stored sessions with their index per device (1, 2, ... in time order)."""
-    s = spark.read.schema(SESSION_SCHEMA + f", {END_DAY} string").parquet(session_root)
+    s = read_table(spark, session_root, STORED_SESSION)
     w = Window.partitionBy("user_pseudo_id").orderBy("session_start")
     return s.select("user_pseudo_id", F.row_number().over(w).cast("long").alias("session_index"),
                     "session_start", "session_end", "events", "purchases")

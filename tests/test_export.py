@@ -3,6 +3,7 @@ import datetime as dt
 from shoplens import schemas
 from shoplens.operators.report import ordered_report
 from shoplens.sinks import export
+from shoplens.sources.tables import current_folder
 
 
 def test_csv_round_trip_keeps_quotes_commas_spaces_and_nulls(spark, workdir):
@@ -31,6 +32,7 @@ def test_single_file_export(spark, workdir):
                       path, single_file=True)
     from shoplens.sinks.fs import FileSystem
 
+    path = current_folder(spark, path)
     files = [n for n in FileSystem(spark, path).list_names(path) if n.endswith(".csv")]
     assert len(files) == 1
     text = spark.read.text(f"{path}/{files[0]}").collect()

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from shoplens.sinks import loads, tables
 from shoplens.sinks.fs import FileSystem
+from shoplens.sources.tables import last_commit
 from tests.fixtures import HAND, event_row, events_df
 
 
@@ -12,8 +13,7 @@ def _rows(spark, root):
 
 
 def _files(spark, root, partition):
-    fs = FileSystem(spark, root)
-    return fs.list_names(f"{root}/{partition}")
+    return last_commit(spark, root)["folders"][partition]
 
 
 def test_missing_or_empty_target_loads_everything(spark, workdir):
@@ -91,26 +91,43 @@ def test_range_backfill_replaces_exactly_the_range(spark, workdir):
     assert _files(spark, root, "event_date=2020-11-30") == before_other
 
 
-def test_interrupted_publish_is_rolled_forward_before_the_mark_is_read(spark, workdir):
+def test_a_run_that_dies_before_its_commit_changes_nothing(spark, workdir):
     root = f"{workdir}/facts"
-    batch = loads.facts_of(events_df(spark))
-    pub = tables.stage(batch, root, "event_date", ["traffic_source_medium"])
-    fs = FileSystem(spark, root)
-    fs.write_json(f"{root}/{tables.TXN}/{pub.run}.json",
-                  {"partition_col": "event_date", "partitions": pub.partitions, "remove": [], "files": []})
-    # the run dies after moving only the newest date: a naive mark would skip the others
-    tables.move_partition(fs, pub, sorted(pub.partitions)[-1])
-    assert loads.high_water_mark(spark, root) == dt.date(2020, 12, 2)
-    assert len(_rows(spark, root)) == 7
+    loads.load_incremental(spark, events_df(spark, HAND[:7]), root)
+    before = _rows(spark, root)
+    tables.write_run(loads.facts_of(events_df(spark)), root, "event_date", ["traffic_source_medium"])
+    FileSystem(spark, root).write_text(f"{root}/_commits/.000000000002.json.tmp", "{")  # cut off while written
+    assert _rows(spark, root) == before
+    assert loads.high_water_mark(spark, root) == dt.date(2020, 12, 1)
     loads.load_incremental(spark, events_df(spark), root)
     assert len(_rows(spark, root)) == 7
 
 
-def test_staging_without_intent_is_ignored(spark, workdir):
+def test_a_reader_keeps_the_rows_of_its_commit_and_never_changes_the_table(spark, workdir):
     root = f"{workdir}/facts"
-    loads.facts_of(events_df(spark)).write.parquet(f"{root}/{tables.STAGING}/died-while-writing")
-    loads.load_incremental(spark, events_df(spark, HAND[:3]), root)
-    assert len(_rows(spark, root)) == 2
+    loads.load_full_refresh(spark, events_df(spark), root)
+    early = loads.stored_facts(spark, root)
+    parts = tables.write_run(loads.facts_of(events_df(spark, HAND[:3])), root, "event_date")
+    assert len(_rows(spark, root)) == 7  # between writing and committing
+    tables.commit(spark, root, parts, retire=lambda v: True)
+    assert len(_rows(spark, root)) == 2 and early.count() == 7
+
+
+def test_sql_reads_the_warehouse_loaded_last(spark, workdir):
+    a, b = f"{workdir}/a", f"{workdir}/b"
+    count = lambda: spark.sql("SELECT count(*) FROM silver.purchase_traffic_source_medium").first()[0]
+    for root, rows in ((a, HAND), (b, HAND[:3]), (a, HAND)):
+        loads.load_full_refresh(spark, events_df(spark, rows), root)
+        assert count() == len(_rows(spark, root))
+
+
+def test_facts_without_a_date_do_not_stop_later_loads(spark, workdir):
+    root = f"{workdir}/facts"
+    undated = loads.facts_of(events_df(spark, HAND[:3])).withColumn("event_date", F.lit(None).cast("date"))
+    loads.write_facts(undated, root)
+    assert loads.high_water_mark(spark, root) is None
+    loads.load_incremental(spark, events_df(spark), root)
+    assert len(_rows(spark, root)) == 9
 
 
 def test_declared_schema_and_order_survive_the_round_trip(spark, workdir):

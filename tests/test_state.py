@@ -18,6 +18,6 @@ def test_two_batch_upsert_equals_latest_over_all_snapshots(spark, data_root, wor
     state.upsert_latest(spark, rows.where(F.col("occurrence_date") >= "20231215"), root)
     state.upsert_latest(spark, rows.where(F.col("occurrence_date") >= "20231215"), root)  # replay
     cols = user_snapshot_latest(users).columns
-    got = sorted((tuple(r) for r in spark.read.parquet(root).select(*cols).collect()), key=repr)
+    got = sorted((tuple(r) for r in state.read_state(spark, root, user_snapshot_latest(users).schema).collect()), key=repr)
     expected = sorted((tuple(r) for r in user_snapshot_latest(users).collect()), key=repr)
     assert got == expected
