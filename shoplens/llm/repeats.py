@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.seeds import bitmap
+from shoplens.llm.seeds import bitmap, may_hold
 from shoplens.llm.storage import stored
 from shoplens.llm.textbytes import INVERSES, mix, prefix_hashes, span_hashes, spread, text_slices
 from shoplens.plans.inputs import new_workspace
@@ -126,22 +126,17 @@ class RepeatIndex:
         return self.spark.read.parquet(self.levels[0][1])
 
 
-def _held(bits: np.ndarray, shift: int, grams: np.ndarray) -> np.ndarray:
-    bit = grams >> np.uint64(shift)
-    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _candidates(batches: Iterator[pa.RecordBatch], again, crowded, edges) -> Iterator[pa.RecordBatch]:
     """Stretches whose anchor stands elsewhere; of those in `edges` also the bytes, or single windows."""
     for batch in batches:
         for row, data, offsets in text_slices(batch.column(2)):
             doc_ids, keys = (batch.column(i).fill_null(0).to_numpy(zero_copy_only=False)[row:row + len(offsets) - 1] for i in (0, 1))
             for gram, stretch, first, last, prefix, begin in _stretches(data, offsets):
-                whole = np.flatnonzero(_held(*again, gram))
+                whole = np.flatnonzero(may_hold(*again, gram))
                 gram, stretch, first, last = gram[whole], stretch[whole], first[whole], last[whole]
                 owner = np.searchsorted(offsets, first + begin, "right") - 1
-                edge = _held(*edges, _places(doc_ids, owner, first + begin - offsets[owner]))
-                single = _held(*crowded, gram)
+                edge = may_hold(*edges, _places(doc_ids, owner, first + begin - offsets[owner]))
+                single = may_hold(*crowded, gram)
                 by_window, by_bytes = np.flatnonzero(edge & single), np.flatnonzero(edge & ~single)
                 windows = spread(first[by_window], last[by_window] - first[by_window] + 1)
                 low = np.concatenate([first, windows, first[by_bytes]])

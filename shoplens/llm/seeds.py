@@ -24,11 +24,13 @@ FOUND = "row long, n_words long, words binary, hits array<struct<place: int, see
 
 
 def bitmap(seeds: DataFrame) -> tuple[np.ndarray, int]:
-    """(bits, how far to shift a seed to find its bit) of the column `seed`."""
+    """(bits, shift) of a Bloom filter of the column `seed`: each sets a bit named by its first bits
+    and one named by its next bits."""
     n = seeds.count()
-    bits = min(MOST_BITS, max(16, (32 * n).bit_length()))
-    place = F.shiftrightunsigned("seed", 64 - bits) + 1
-    blocks = seeds.groupBy(F.bitmap_bucket_number(place).alias("b")).agg(
+    bits = min(MOST_BITS, max(16, (512 * n).bit_length()))
+    both = F.array("seed", F.shiftleft("seed", bits))
+    place = F.shiftrightunsigned("half", 64 - bits) + 1
+    blocks = seeds.select(F.explode(both).alias("half")).groupBy(F.bitmap_bucket_number(place).alias("b")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
     out = np.zeros(max(1 << bits, 32768) // 8, np.uint8)
     for r in blocks:
@@ -36,6 +38,15 @@ def bitmap(seeds: DataFrame) -> tuple[np.ndarray, int]:
     return out, 64 - bits
 
 
+def may_hold(bits: np.ndarray, shift: int, seeds: np.ndarray) -> np.ndarray:
+    """False for seeds that are certainly not among those of the bitmap."""
+    out = np.ones(len(seeds), bool)
+    for half in (seeds, seeds << np.uint64(64 - shift)):
+        bit = half >> np.uint64(shift)
+        out &= (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return out
+
+
 def windows(texts: DataFrame, key: str, picked: list[Picked]) -> DataFrame:
     """All windows of a table with columns `key` and text: (key, place, seed)."""
     kind = dict(texts.dtypes)[key]
@@ -55,13 +66,11 @@ def windows(texts: DataFrame, key: str, picked: list[Picked]) -> DataFrame:
 
 
 def _found(batches, picked: list[Picked], bits: np.ndarray, shift: int, only_hit: bool) -> Iterator[pa.RecordBatch]:
-    shift = np.uint64(shift)
     for batch in batches:
         for first, data, offsets in text_slices(batch.column(1)):
             hashes, bounds = words(data, offsets)
             at, seeds = (np.concatenate(x) for x in zip(*(grams(hashes, bounds, p) for p in picked)))
-            bit = seeds >> shift
-            hit = np.flatnonzero(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            hit = np.flatnonzero(may_hold(bits, shift, seeds))
             owner = np.searchsorted(bounds, at[hit], "right") - 1
             order = np.argsort(owner, kind="stable")
             hit, owner = hit[order], owner[order]
