@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -10,11 +11,11 @@ def spark():
     builder = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.checkpoint.dir", SparkConf().get("spark.checkpoint.dir")
+                       or tempfile.mkdtemp(prefix="shoplens-tests-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplens-tests-"))
     yield session
 
 
