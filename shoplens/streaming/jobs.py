@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens import schemas
 from shoplens.functions import MONEY
-from shoplens.functions.columns import MICROS_PER_HOUR, PROPERTY_UTC_OFFSET_HOURS
+from shoplens.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, PROPERTY_UTC_OFFSET_HOURS
 from shoplens.operators.facts import PURCHASE, enforce_fact_schema, kept_purchases, purchase_facts
 from shoplens.operators.report import monthly_report
 from shoplens.operators.sequence import HOUR_MICROS, number_flags, with_reach
 from shoplens.sinks import tables
 from shoplens.sources.tables import last_commit, read_table, table_exists
 
+
 def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving export files as a stream, with the declared schema (no inference)."""
     reader = spark.readStream.schema(schemas.RAW_EVENT)
@@ -78,59 +79,128 @@ def read_report(spark: SparkSession, report_root: str) -> DataFrame:
 
 # hourly purchases with a lateness limit ---------------------------------------------------
 
-def hourly_purchases(events: DataFrame, allowed_hours: int = 48, skew_hours: int = 2) -> DataFrame:
-    """Hourly UTC windows of purchase facts; a row counts only if it arrived within
-    `allowed_hours` after its window's end.
+PART = "part"
+OPEN = "open"
+HOURLY = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("purchases", T.LongType()),
+    T.StructField("value_exact", T.DecimalType(38, 12)), T.StructField(PART, T.StringType())])
+
+
+def hourly_sums(events: DataFrame, allowed_hours: int = 48) -> DataFrame:
+    """Purchases and their exact value per UTC hour, of rows that arrived in time.
 
-    The watermark follows event time with a delay of the allowed lateness plus a clock-skew
-    allowance; since arrivals come in ingestion order, once it passes a window's end no
-    row that may still count can arrive, so append mode emits each window exactly once,
-    final.
+    A row counts if it arrived at most `allowed_hours` after the end of its hour.
     """
-    rows = (events.withColumn("event_time", F.timestamp_micros("event_timestamp"))
-            .withWatermark("event_time", f"{allowed_hours + skew_hours} hours"))
-    kept = kept_purchases(rows).where(F.col("event_time").isNotNull())
-    # written on event_time so the optimizer keeps this test above the watermark node:
-    # every kept purchase, even one arriving too late to count, advances event time
-    window_end_micros = (F.floor(F.unix_micros("event_time") / F.lit(MICROS_PER_HOUR)) + 1) * MICROS_PER_HOUR
-    on_time = F.unix_micros("ingested_at") <= window_end_micros + F.lit(allowed_hours * MICROS_PER_HOUR)
-    g = kept.where(on_time).groupBy(F.window("event_time", "1 hour")).agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum(F.col("event_value_in_usd").cast(MONEY)).alias("_v"),
-    )
-    return g.select(F.col("window.start").alias("window_start"), "purchases",
-                    F.round("_v", 2).cast("double").alias("value_usd"))
-
-
-def start_hourly_stream(events: DataFrame, sink: str, checkpoint: str,
+    hour = F.floor(F.col("event_timestamp") / F.lit(MICROS_PER_HOUR))
+    last_arrival = (hour + 1 + allowed_hours) * F.lit(MICROS_PER_HOUR)
+    return (kept_purchases(events).where(F.unix_micros("ingested_at") <= last_arrival)
+            .groupBy(F.timestamp_micros(hour * F.lit(MICROS_PER_HOUR)).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("purchases"),
+                 F.sum(F.col("event_value_in_usd").cast(MONEY)).alias("value_exact")))
+
+
+def start_hourly_stream(events: DataFrame, root: str, checkpoint: str, allowed_hours: int = 48,
                         available_now: bool = True) -> StreamingQuery:
-    writer = (hourly_purchases(events).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start(sink)
+    """Sum purchases per hour and close each hour once no row that counts can still arrive.
+
+    Arrival times alone close hours, never event times, so a device whose clock runs ahead closes
+    nothing early. The sums of open hours (some days of them) are replaced with every batch; closed hours
+    are written once. One commit holds both, named after the batch, so a replayed batch is skipped.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        label = f"batch-{batch_id}"
+        if last_commit(spark, root)["label"] == label:
+            return
+        latest = batch.agg(F.max(F.unix_micros("ingested_at"))).collect()[0][0]  # one number per batch
+        if latest is None:
+            return  # rows without an arrival time never count
+        sums = hourly_sums(batch, allowed_hours)
+        if table_exists(spark, root):
+            sums = sums.unionByName(read_table(spark, root, HOURLY).where(F.col(PART) == OPEN).drop(PART))
+        end = F.unix_micros("window_start") + F.lit((1 + allowed_hours) * MICROS_PER_HOUR)
+        out = _added_up(sums).withColumn(PART, F.when(end < latest, f"closed-{batch_id}").otherwise(OPEN))
+        tables.write_declared(out, root, HOURLY, PART, ["window_start"], retire=lambda part: part == OPEN, label=label)
+
+    used = events.select("event_name", F.struct("traffic_source.medium").alias("traffic_source"), "event_timestamp",
+                         "event_value_in_usd", "ingested_at")
+    writer = used.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now).start()
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("window_start").agg(F.sum("purchases").alias("purchases"),
+                                            F.sum("value_exact").alias("value_exact"))
+
+
+def read_closed_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and value of every closed hour.
+
+    If a file was delivered so late that its hour had been closed, its rows are added here.
+    """
+    closed = read_table(spark, root, HOURLY).where(F.col(PART) != OPEN)
+    return _added_up(closed).select("window_start", "purchases",
+                                    F.round("value_exact", 2).cast("double").alias("value_usd"))
 
 
 # de-duplication of re-delivered events ---------------------------------------------------
 
 DEDUP_OUTPUT = ["event_date", "event_timestamp", "event_name", "user_pseudo_id",
                 "event_bundle_sequence_id", "ingested_at"]
+EVENT_KEY = "event_key"
+NO_ARRIVAL = "0000-00-00"  # stands for the day of rows without an arrival time
+FIRST_ARRIVAL = T.StructType(
+    [schemas.RAW_EVENT[c] for c in DEDUP_OUTPUT]
+    + [T.StructField(EVENT_KEY, T.BinaryType()), T.StructField(PART, T.StringType())])
 
 
-def dedup_events(events: DataFrame, horizon: str = "3 days") -> DataFrame:
-    """Keep each event's first arrival; copies differ only in ingested_at.
-
-    State per event lives as long as copies may still come (`horizon` on arrival time)
-    and is then dropped, so state size follows the arrival rate, not history.
-    """
+def with_event_key(events: DataFrame) -> DataFrame:
+    """The output columns and a 256-bit key of all columns but the arrival time, nested values and nulls included."""
     identity = [c for c in events.columns if c != "ingested_at"]
-    return (events.withWatermark("ingested_at", horizon)
-            .dropDuplicatesWithinWatermark(identity).select(*DEDUP_OUTPUT))
+    key = F.unhex(F.sha2(F.to_json(F.struct(*identity), {"ignoreNullFields": "false"}), 256))
+    return events.select(key.alias(EVENT_KEY), *DEDUP_OUTPUT)
 
 
-def start_dedup_stream(events: DataFrame, sink: str, checkpoint: str,
+def first_arrivals(keyed: DataFrame) -> DataFrame:
+    """One row per event key, with its smallest arrival time."""
+    return keyed.groupBy(EVENT_KEY).agg(*[F.any_value(c).alias(c) for c in DEDUP_OUTPUT if c != "ingested_at"],
+                                        F.min("ingested_at").alias("ingested_at"))
+
+
+def start_dedup_stream(events: DataFrame, root: str, checkpoint: str, horizon_days: int = 3,
                        available_now: bool = True) -> StreamingQuery:
-    writer = (dedup_events(events).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start(sink)
+    """Append each event's first arrival; copies differ only in ingested_at.
+
+    Inside a batch the smallest arrival time wins, in whatever order rows are read. Against earlier
+    batches only keys that arrived in the `horizon_days` before the batch are compared, so the work follows
+    the arrival rate, not history. A replayed batch is skipped.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        label = f"batch-{batch_id}"
+        if last_commit(spark, root)["label"] == label:
+            return
+        batch = batch.persist()  # read for its earliest arrival and for its events
+        try:
+            new = first_arrivals(batch)
+            earliest = batch.agg(F.min(F.unix_micros("ingested_at"))).collect()[0][0]  # one number per batch
+            known = read_table(spark, root, FIRST_ARRIVAL)
+            if earliest is not None:
+                since = dt.date(1970, 1, 1) + dt.timedelta(microseconds=earliest, days=-horizon_days)
+                known = known.where((F.col(PART) >= str(since)) | F.col(PART).startswith(NO_ARRIVAL))
+            new = new.join(known.select(EVENT_KEY), EVENT_KEY, "left_anti")
+            day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(MICROS_PER_DAY)).cast("int"))
+            part = F.concat(F.coalesce(day.cast("string"), F.lit(NO_ARRIVAL)), F.lit(f".{batch_id}"))
+            tables.write_declared(new.withColumn(PART, part), root, FIRST_ARRIVAL, PART, label=label)
+        finally:
+            batch.unpersist()
+
+    writer = with_event_key(events).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now).start()
+
+
+def read_first_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, FIRST_ARRIVAL).select(*DEDUP_OUTPUT)
 
 
 # lateness routing ---------------------------------------------------------------------------

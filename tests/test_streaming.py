@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens import schemas
@@ -50,13 +51,35 @@ def test_report_stream_equals_batch_report(spark, workdir):
 
 
 def test_dedup_stream_keeps_first_arrival(spark, workdir):
-    glob = _arrivals(spark, f"{workdir}/in", _hand_batches())
+    batches = _hand_batches()
+    # made-up copies inside one batch, the first arrival in the middle
+    batches[1] += [dict(batches[1][0], ingested_at=T0 + dt.timedelta(hours=h)) for h in (9, 1, 5)]
+    glob = _arrivals(spark, f"{workdir}/in", batches)
     jobs.start_dedup_stream(jobs.read_event_stream(spark, glob, 1), f"{workdir}/out",
                             f"{workdir}/ckpt").awaitTermination()
-    out = spark.read.parquet(f"{workdir}/out")
+    out = jobs.read_first_arrivals(spark, f"{workdir}/out")
     assert out.count() == len(HAND)
-    first = out.where(F.col("event_timestamp") == 1).first()
-    assert first.ingested_at == T0.replace(tzinfo=None)
+    first = {r.event_timestamp: r.ingested_at for r in out.collect()}
+    assert first[1] == T0.replace(tzinfo=None)
+    assert first[5] == (T0 + dt.timedelta(hours=1)).replace(tzinfo=None)
+
+
+def test_hourly_stream_counts_purchases_despite_a_fast_clock(spark, workdir):
+    def purchase(event_hours, arrival_hours, value=1.0):
+        at = T0 + dt.timedelta(hours=event_hours)
+        return event_row(int(at.timestamp()) * 1_000_000, "20201201", "purchase", "d", None, None, value, [1],
+                         ingested_at=T0 + dt.timedelta(hours=arrival_hours))
+
+    # made-up purchases; the clock of the second one's device runs 100 hours ahead
+    batches = [[purchase(0, 0), purchase(100, 0)], [purchase(0, 1), purchase(1, 2)], [purchase(0, 49, None)],
+               [purchase(1, 51), purchase(49, 50)], [purchase(400, 500)]]
+    glob = _arrivals(spark, f"{workdir}/in", batches)
+    for _ in range(2):  # a restart with nothing new adds nothing
+        jobs.start_hourly_stream(jobs.read_event_stream(spark, glob, 1), f"{workdir}/out",
+                                 f"{workdir}/ckpt").awaitTermination()
+    rows = {(r.window_start - T0.replace(tzinfo=None)) // dt.timedelta(hours=1): (r.purchases, r.value_usd)
+            for r in jobs.read_closed_hours(spark, f"{workdir}/out").collect()}
+    assert rows == {0: (3, 2.0), 1: (1, 1.0), 49: (1, 1.0), 100: (1, 1.0)}
 
 
 def test_session_stream_with_late_rows_equals_batch(spark, workdir):
@@ -75,7 +98,17 @@ def test_session_stream_with_late_rows_equals_batch(spark, workdir):
     assert got == expected and len(got) == 2
 
 
-def test_late_routing(spark, workdir):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])
+def test_late_routing(spark, workdir, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _route_late_rows(spark, workdir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _route_late_rows(spark, workdir):
     close = dt.datetime(2024, 1, 2, 8, tzinfo=dt.timezone.utc)  # 20240101 closes at local midnight
     rows = [event_row(1, "20240101", "purchase", "a", None, None, 1.0, [1],
                       ingested_at=close + dt.timedelta(hours=72)),
