@@ -7,10 +7,10 @@ cost grows with the data but their state per group stays fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import MONEY, medium_group, month_start
+from shoplens.functions import MONEY, exact_money_sum, medium_group, month_start
 
 # Distinct counts use the DataSketches HLL sketch built into Spark: it keeps exact coupon
 # lists while a group is small (where one HyperLogLog++ register collision would already
@@ -51,31 +51,30 @@ def approx_purchase_value_quantiles(facts: DataFrame) -> DataFrame:
 def sampled_monthly_report(facts: DataFrame, percent: int = 10, salt: str = "") -> DataFrame:
     """Monthly report estimated from a fixed, hash-selected sample of devices.
 
-    A device is in the sample when xxhash64(salt + id) mod 100 < percent: the same devices
-    every run, and all rows of a sampled device are kept, so per-device measures stay
-    whole. Estimates scale the sample's totals by 100 / percent. Rows without a device
-    id cannot be sampled and are left out.
+    A device with n purchases is in the sample with probability min(1, n * percent / 100), decided by the
+    hash of salt + id: the same devices every run, with all their purchases. Each counts with the inverse of its
+    probability, so estimates are right on average although a few devices buy most. The standard error of
+    total purchases is at most 1 / sqrt(purchases * percent / 100) of the total. Purchases without a device id
+    all count once.
     """
+    keys = ["report_month", "traffic_source_medium"]
     device = F.col("user_pseudo_id")
-    in_sample = device.isNotNull() & (F.pmod(F.xxhash64(F.concat(F.lit(salt), device)), F.lit(100)) < percent)
-    s = facts.where(in_sample)
-    scale = 100.0 / percent
-    g = s.groupBy(
-        month_start("event_date").alias("report_month"),
-        medium_group("traffic_source_medium").alias("traffic_source_medium"),
-    ).agg(
-        F.count(F.lit(1)).alias("sampled_purchases"),
+    per_device = facts.groupBy(
+        month_start("event_date").alias(keys[0]), medium_group("traffic_source_medium").alias(keys[1]), device,
+    ).agg(F.count(F.lit(1)).alias("n"), exact_money_sum("event_value_in_usd").alias("value"),
+          F.sum("total_items").alias("items"))
+    all_purchases = F.sum("n").over(Window.partitionBy(device))
+    chance = F.when(device.isNull(), 1.0).otherwise(F.least(F.lit(1.0), all_purchases * (percent / 100.0)))
+    draw = F.pmod(F.xxhash64(F.concat(F.lit(salt), device)), F.lit(1_000_000)) / 1e6
+    sample = (per_device.withColumn("chance", chance).where(device.isNull() | (draw < F.col("chance")))
+              .withColumn("weight", 1 / F.col("chance")))
+    return sample.groupBy(*keys).agg(
+        F.sum("n").alias("sampled_purchases"),
         approx_distinct(device).alias("sampled_buyers"),
-        F.sum(F.col("event_value_in_usd").cast(MONEY)).alias("_v"),
-        F.sum("total_items").alias("_i"),
-    )
-    return g.select(
-        "report_month", "traffic_source_medium", "sampled_purchases", "sampled_buyers",
-        F.round(F.col("sampled_purchases") * scale).cast("long").alias("est_total_purchases"),
-        F.round(F.col("_v").cast("double") * scale, 2).alias("est_purchased_value_usd"),
-        F.round(F.col("_i") * scale).cast("long").alias("est_total_purchased_items"),
-        F.lit(percent / 100.0).alias("sample_fraction"),
-    )
+        F.round(F.sum(F.col("n") * F.col("weight"))).cast("long").alias("est_total_purchases"),
+        F.round(F.sum(F.col("value") * F.col("weight")), 2).alias("est_purchased_value_usd"),
+        F.round(F.sum(F.col("items") * F.col("weight"))).cast("long").alias("est_total_purchased_items"),
+    ).withColumn("sample_fraction", F.lit(percent / 100.0))
 
 
 def daily_medium_partials(facts: DataFrame) -> DataFrame:

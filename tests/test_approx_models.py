@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import approx, modeling
 from shoplens.operators.facts import purchase_facts
-from shoplens.plans import analytics, inputs
+from shoplens.plans import analytics, inputs, reporting
 
 
 def test_distinct_estimates_within_five_percent(spark, data_root):
@@ -49,11 +50,17 @@ def test_heavy_hitters_bounds(spark, data_root):
     assert rows and all(r.approx_quantity > 0 for r in rows)
 
 
-def test_sampled_report_is_stable_and_scaled(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
-    a = sorted(tuple(r) for r in analytics.sampled_monthly_report(spark, d).collect())
-    b = sorted(tuple(r) for r in analytics.sampled_monthly_report(spark, d).collect())
-    assert a == b and all(r[4] == 10 * r[2] for r in a)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_sampled_report_estimates_the_exact_one(spark, data_root, scale):
+    d = os.path.join(data_root, scale)
+    estimate = sorted(tuple(r) for r in analytics.sampled_monthly_report(spark, d).collect())
+    assert estimate == sorted(tuple(r) for r in analytics.sampled_monthly_report(spark, d).collect())
+    exact = reporting.monthly_medium_report(spark, d).agg(
+        F.sum("total_purchases").alias("n"), F.sum("purchased_value_usd").alias("v")).first()
+    error = 2 / (exact.n * 0.1) ** 0.5  # twice the largest standard error
+    assert sum(r[4] for r in estimate) == pytest.approx(exact.n, rel=error)
+    assert sum(r[5] or 0 for r in estimate) == pytest.approx(exact.v, rel=2 * error)  # values vary as well
+    assert sum(r[2] for r in estimate) < exact.n
 
 
 def test_segments_cover_every_buyer(spark, data_root):
