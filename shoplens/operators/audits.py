@@ -38,23 +38,17 @@ def shard_manifest(events: DataFrame, late_hours: int = 24) -> DataFrame:
 def duplicate_event_audit(events: DataFrame) -> DataFrame:
     """Per shard: rows, exact copies, and copies that differ only in arrival time.
 
-    Two distinct-counts per shard, each as a group-by on the whole row (nested values
-    compared whole, NULLs equal) followed by a count per shard. Grouping by the full row
-    spreads a hot device over many groups, so no task receives a whole shard.
+    Whole rows (nested values compared whole, NULLs equal) are shuffled once, by all columns but the
+    arrival time. Both groupings then run in place, and a hot device or shard is spread over its events.
     """
-    cols = events.columns
-    identity = [c for c in cols if c != ARRIVAL]
-    exact = (events.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("event_date").agg(F.count(F.lit(1)).alias("distinct_rows"),
-                                        F.sum("n").alias("event_rows")))
-    loose = (events.select(*identity).distinct()
-             .groupBy("event_date").agg(F.count(F.lit(1)).alias("distinct_loose")))
-    j = exact.join(loose, "event_date")
-    return j.select(
-        "event_date", F.col("event_rows").cast("long").alias("event_rows"),
-        (F.col("event_rows") - F.col("distinct_rows")).cast("long").alias("exact_copies"),
-        (F.col("event_rows") - F.col("distinct_loose")).cast("long").alias("copies_ignoring_arrival"),
-    )
+    identity = [c for c in events.columns if c != ARRIVAL]
+    rows = events.repartition(*identity).groupBy(*identity, ARRIVAL).agg(F.count(F.lit(1)).alias("n"))
+    seen = rows.groupBy(*identity).agg(F.count(F.lit(1)).alias("arrivals"), F.sum("n").alias("n"))
+    return seen.groupBy("event_date").agg(
+        F.sum("n").alias("event_rows"),
+        (F.sum("n") - F.sum("arrivals")).alias("exact_copies"),
+        (F.sum("n") - F.count(F.lit(1))).alias("copies_ignoring_arrival"),
+    ).where(F.col("event_date").isNotNull())
 
 
 def late_arrival_report(events: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import SESSION_KEY, exact_money_sum, medium_group, month_start, param_value, shard_date
 from shoplens.operators.facts import PURCHASE
-from shoplens.operators.sequence import HOUR_MICROS, number_flags, with_previous
+from shoplens.operators.sequence import HOUR_MICROS
 
 GAP_MICROS = 1_800_000_000  # 30 minutes of inactivity end a session
 
@@ -16,24 +16,28 @@ def inactivity_sessions(events: DataFrame, gap_micros: int = GAP_MICROS,
                         bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Per device, a new session starts at the first event and after every gap > `gap_micros`.
 
-    Exact, and skew-safe through the two-level ordering of `sequence`: a device with a
-    large share of all events is spread over its time buckets.
+    Events are first joined to pieces of sessions inside each (device, hour), so a device with a large share
+    of all events is spread over its hours. Then the pieces of a device, a few per hour, are joined up.
     """
     rows = (events.where(F.col("user_pseudo_id").isNotNull() & F.col("event_timestamp").isNotNull())
-            .select("user_pseudo_id", F.col("event_timestamp").alias("ts"),
-                    (F.col("event_name") == PURCHASE).cast("int").alias("is_purchase")))
-    keys = ["user_pseudo_id"]
-    bucket = F.floor(F.col("ts") / F.lit(bucket_micros))
-    prev = with_previous(rows, keys, ["ts"], ["ts"], bucket)
-    flagged = prev.withColumn("_start", F.when(
-        F.col("_prev").isNull() | (F.col("ts") - F.col("_prev.ts") > gap_micros), 1).otherwise(0))
-    numbered = number_flags(flagged, keys, ["ts"], "_start")
-    return numbered.groupBy("user_pseudo_id", F.col("_n").cast("long").alias("session_index")).agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum("is_purchase").cast("long").alias("purchases"),
-    )
+            .select("user_pseudo_id", F.col("event_timestamp").alias("session_start"),
+                    F.col("event_timestamp").alias("session_end"), F.lit(1).cast("long").alias("events"),
+                    (F.col("event_name") == PURCHASE).cast("long").alias("purchases"),
+                    F.floor(F.col("event_timestamp") / F.lit(bucket_micros)).alias("hour")))
+    pieces = _joined_up(rows, ["user_pseudo_id", "hour"], gap_micros).drop("hour", "session_index")
+    return _joined_up(pieces, ["user_pseudo_id"], gap_micros)
+
+
+def _joined_up(intervals: DataFrame, keys: list[str], gap_micros: int) -> DataFrame:
+    """Number and merge the runs of disjoint intervals that lie at most the gap apart, per key."""
+    ordered = Window.partitionBy(*keys).orderBy("session_start")
+    before = F.lag("session_end").over(ordered)
+    first = F.when(before.isNull() | (F.col("session_start") - before > gap_micros), 1).otherwise(0)
+    return (intervals.withColumn("first", first)
+            .withColumn("session_index", F.sum("first").over(ordered).cast("long"))
+            .groupBy(*keys, "session_index").agg(
+                F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                F.sum("events").alias("events"), F.sum("purchases").alias("purchases")))
 
 
 def with_session(events: DataFrame) -> DataFrame:
@@ -82,30 +86,22 @@ FUNNEL = ["view_item", "add_to_cart", "begin_checkout", "purchase"]
 def checkout_funnel_by_medium(events: DataFrame, steps: list[str] = FUNNEL) -> DataFrame:
     """Sessions per medium reaching each step in order (each step at or after the previous).
 
-    Step k keeps, per session, the earliest step-k event not before the session's step k-1
-    time: one join of that step's events with the previous step's one-row-per-session
-    table, then a partial aggregation. No session's events are ever gathered together.
+    A session reaches step k at its earliest step-k event not before the time of step k-1. Rows are reduced to
+    the different times of each step, then shuffled once by session, where all steps are worked out.
     """
     keys = ["traffic_source_medium", "user_pseudo_id", SESSION_KEY]
+    step = F.when(F.col("event_name").isin(steps) & F.col("event_timestamp").isNotNull(), F.col("event_name"))
     rows = with_session(events).select(
-        medium_group("traffic_source.medium").alias("traffic_source_medium"),
-        "user_pseudo_id", SESSION_KEY, "event_name", F.col("event_timestamp").alias("ts"),
-    )
-    sessions = rows.select(*keys).distinct().groupBy("traffic_source_medium").agg(
-        F.count(F.lit(1)).alias("sessions"))
-    reached = rows.where(F.col("event_name") == steps[0]).where(F.col("ts").isNotNull()) \
-        .groupBy(*keys).agg(F.min("ts").alias("t"))
-    counts = [reached.groupBy("traffic_source_medium").agg(F.count(F.lit(1)).alias("c0"))]
-    for i, step in enumerate(steps[1:], start=1):
-        cand = rows.where((F.col("event_name") == step) & F.col("ts").isNotNull())
-        reached = (cand.join(reached.withColumnRenamed("t", "t_prev"), keys)
-                   .where(F.col("ts") >= F.col("t_prev"))
-                   .groupBy(*keys).agg(F.min("ts").alias("t")))
-        counts.append(reached.groupBy("traffic_source_medium").agg(F.count(F.lit(1)).alias(f"c{i}")))
-    out = sessions
-    for c in counts:
-        out = out.join(c, "traffic_source_medium", "left")
-    names = ["step1_view_item", "step2_add_to_cart", "step3_begin_checkout", "step4_purchase"]
-    return out.select("traffic_source_medium", F.col("sessions").cast("long").alias("sessions"),
-                      *[F.coalesce(f"c{i}", F.lit(0)).cast("long").alias(names[i])
-                        for i in range(len(steps))])
+        medium_group("traffic_source.medium").alias("traffic_source_medium"), "user_pseudo_id", SESSION_KEY,
+        step.alias("step"), F.when(step.isNotNull(), F.col("event_timestamp")).alias("ts"),
+    ).distinct()
+    session = Window.partitionBy(*keys)
+    for i, name in enumerate(steps):
+        reached = F.col("step") == name
+        if i:
+            reached = reached & (F.col("ts") >= F.col(f"t{i - 1}"))
+        rows = rows.withColumn(f"t{i}", F.min(F.when(reached, F.col("ts"))).over(session))
+    per_session = rows.groupBy(*keys).agg(*[F.max(f"t{i}").alias(f"t{i}") for i in range(len(steps))])
+    return per_session.groupBy("traffic_source_medium").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count(f"t{i}").alias(f"step{i + 1}_{name}") for i, name in enumerate(steps)])

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
+
 from shoplens import schemas
 from shoplens.operators.facts import purchase_facts
 from shoplens.operators.report import monthly_report
-from shoplens.plans import inputs
+from shoplens.plans import analytics, inputs
 
 
 def _plan(df):
@@ -51,3 +53,11 @@ def test_shard_range_filter_reaches_the_scan(spark, data_root):
 
     plan = _plan(shard_range_scan(spark, os.path.join(data_root, "sf0.01")))
     assert "GreaterThanOrEqual(event_date,20231201)" in plan and "LessThanOrEqual(event_date,20231207)" in plan
+
+
+@pytest.mark.parametrize("job, exchanges", [
+    (analytics.inactivity_sessions, 2), (analytics.checkout_funnel_by_medium, 3), (analytics.duplicate_event_audit, 2)])
+def test_sessions_funnel_and_duplicates_read_events_once(spark, data_root, job, exchanges):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.01")))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange ") == exchanges
