@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators.facts import enforce_fact_schema, purchase_facts
 from shoplens.sinks import tables
+from shoplens.sources.events import read_events
 from shoplens.sources.tables import read_table
 
 DATE_COL = "event_date"
@@ -78,6 +79,13 @@ def load_incremental(spark: SparkSession, events: DataFrame, root: str) -> None:
     write_facts(batch, root)
 
 
+def load_new_shards(spark: SparkSession, source: str, root: str) -> None:
+    """Append the facts of the shards after the stored mark; no file of an older shard is opened."""
+    mark = high_water_mark(spark, root)
+    start = (mark + dt.timedelta(days=1)).strftime("%Y%m%d") if mark else None
+    load_incremental(spark, read_events(spark, source, start=start), root)
+
+
 def load_merge(spark: SparkSession, events: DataFrame, root: str,
                lookback_days: int = 3) -> None:
     """Merge facts dated after (mark - lookback) on the four-column key.

@@ -2,10 +2,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from shoplens import schemas
 from shoplens.sinks import loads, tables
 from shoplens.sinks.fs import FileSystem
 from shoplens.sources.tables import last_commit
-from tests.fixtures import HAND, event_row, events_df
+from tests.fixtures import EXPECTED_TOTAL_ITEMS, HAND, event_row, events_df
 
 
 def _rows(spark, root):
@@ -148,3 +149,22 @@ def test_odd_rows_null_session_and_value_load(spark, workdir):
 
     loads.load_incremental(spark, spark.createDataFrame(rows, schemas.RAW_EVENT), root)
     assert len(_rows(spark, root)) == 2
+
+
+def test_new_shards_are_loaded_without_opening_old_ones(spark, workdir):
+    def deliver(date):
+        rows = [event_row(*r) for r in HAND if r[1] == date]
+        spark.createDataFrame(rows, schemas.RAW_EVENT).write.parquet(f"{workdir}/export/events_{date}")
+
+    deliver("20201130")
+    deliver("20201201")
+    loads.load_new_shards(spark, f"{workdir}/export", f"{workdir}/facts")
+    # made up for the test: a file in an old shard that can't be read
+    spark.createDataFrame([("no Parquet file",)], "value string").write.text(f"{workdir}/broken")
+    fs = FileSystem(spark, workdir)
+    text = next(n for n in fs.list_names(f"{workdir}/broken") if n.endswith(".txt"))
+    fs.rename(f"{workdir}/broken/{text}", f"{workdir}/export/events_20201130/part-broken.parquet")
+    deliver("20201202")
+    loads.load_new_shards(spark, f"{workdir}/export", f"{workdir}/facts")
+    loaded = sorted(r.event_timestamp for r in loads.stored_facts(spark, f"{workdir}/facts").collect())
+    assert loaded == sorted(EXPECTED_TOTAL_ITEMS)
