@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import approx, modeling
 from shoplens.operators.facts import purchase_facts
+from shoplens.operators.items import heavy_hitter_items
 from shoplens.plans import analytics, inputs, reporting
+from tests.fixtures import events_df
 
 
 def test_distinct_estimates_within_five_percent(spark, data_root):
@@ -44,10 +46,13 @@ def test_quantiles_within_rank_tolerance(spark, data_root):
             assert lo - 0.01 <= p <= frac + 0.01
 
 
-def test_heavy_hitters_bounds(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
-    rows = analytics.approx_top_items(spark, d).collect()
-    assert rows and all(r.approx_quantity > 0 for r in rows)
+def test_heavy_hitters_hold_more_than_one_percent(spark):
+    # 1010 pieces in all, made up for the test: the second item holds less than one percent
+    rows = [(1, "20201201", "purchase", "a", None, None, 1.0, [500, 4, 11]),
+            (2, "20201202", "purchase", "b", None, None, 1.0, [490, 5, None]),
+            (3, "20201202", "view_item", "b", None, None, None, [0, 9000])]
+    found = {r.item_id: r.approx_quantity for r in heavy_hitter_items(events_df(spark, rows)).collect()}
+    assert found == {"SKU-0": 990, "SKU-2": 11}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
