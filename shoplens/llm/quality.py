@@ -55,21 +55,20 @@ def _occurrences(text: Column, character: str) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, host (source), the word statistics, and its lines as (hash, characters)."""
+    """Per row: doc_id, host (source), key, the word statistics, and its lines as (hash, characters)."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("host"),
-                        F.coalesce("text", F.lit("")).alias("text"))
+                        F.coalesce("text", F.lit("")).alias("text"), _document_key().alias("key"))
     trimmed = F.btrim("text", F.lit(TRIMMED))
     df = texts.withColumn("words", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE)))
     df = _repeated_words(df)
     df = df.withColumn("_lines", F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(TRIMMED)) != ""))
-    plain = lambda line: F.lower(F.btrim(line, F.lit(TRIMMED)))
     return df.select(
-        "doc_id", "host", F.size("words").cast("long").alias("n_words"),
+        "doc_id", "host", "key", F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         sum(_occurrences(F.col("text"), c) for c in SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.col("n_repeat_words").cast("long").alias("n_repeat_words"),
-        F.transform("_lines", lambda line: F.struct(F.xxhash64(plain(line)).alias("hash"), F.char_length(line).alias("n"))).alias("lines"))
+        F.transform("_lines", lambda line: F.struct(_line_hash(line).alias("hash"), F.char_length(line).alias("n"))).alias("lines"))
 
 
 def boilerplate(measured: DataFrame) -> DataFrame:
@@ -82,27 +81,56 @@ def boilerplate(measured: DataFrame) -> DataFrame:
     return often.join(hosts, "host").where(F.col("n") > MOST_SHARE * F.col("documents")).select("host", "hash")
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """One row per document with its statistics and the verdict.
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(TRIMMED))))
 
-    base_failed: fewer than LEAST_WORDS words, or over MOST_REPEATED_PERCENT percent of them in repeated
-    windows. kept: not base_failed, and enough is left without boilerplate lines. left_share is that
-    share of the characters. Null texts have no words and fail; a null source is a host of its own;
-    repeated rows are judged alike; an empty table gives no rows; other columns are ignored.
-    """
+
+def _document_key() -> Column:
+    """What a verdict depends on, besides the id that tells most documents apart."""
+    return F.struct(F.col("doc_id").cast("long").alias("id"),
+                    F.xxhash64(F.coalesce("source", F.lit("")), F.coalesce("text", F.lit(""))).alias("text"))
+
+
+def _verdicts(docs: DataFrame) -> DataFrame:
+    """The measures of every row with its verdict and `gone`, the hashes of its boilerplate lines."""
     measured = stored(measure(docs).withColumn("row", F.monotonically_increasing_id()), "document-measures")
     common = boilerplate(measured)
     gone = (measured.select("row", "host", F.explode("lines").alias("line"))
             .select("row", "host", F.col("line.hash").alias("hash"), F.col("line.n").alias("n"))
-            .join(common, ["host", "hash"]).groupBy("row").agg(F.sum("n").alias("gone")))
+            .join(common, ["host", "hash"]).groupBy("row")
+            .agg(F.sum("n").alias("n_gone"), F.collect_set("hash").alias("gone")))  # no more than the document's lines
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["n"])
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    left = F.when(total > 0, 1 - F.coalesce("gone", F.lit(0)) / total).otherwise(0.0)
+    left = F.when(total > 0, 1 - F.coalesce("n_gone", F.lit(0)) / total).otherwise(0.0)
     return (measured.join(gone, "row", "left").withColumn("left_share", left).withColumn("base_failed", failed)
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & (F.col("left_share") >= LEAST_LEFT)).alias("kept"), "left_share"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("left_share") >= LEAST_LEFT)))
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """One row per document with its statistics and the verdict.
+
+    base_failed: fewer than LEAST_WORDS words, or over MOST_REPEATED_PERCENT percent of them in repeated
+    windows. kept: not base_failed, and enough is left without boilerplate lines. left_share is that
+    share of the characters. Null texts have no words and fail; a null source is a host of its own;
+    repeated rows are judged alike; an empty table gives no rows; other columns are ignored.
+    """
+    return _verdicts(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                  "base_failed", "kept", "left_share")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, with all their columns and whole texts."""
-    return docs.join(judge(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    """The documents that are kept, with all their columns, and without their boilerplate lines.
+
+    n_chars, if there is such a column, follows the new text. Texts without boilerplate stay as they are.
+    """
+    changes = (_verdicts(docs).where(~F.col("kept") | F.col("gone").isNotNull())
+               .groupBy(F.col("key").alias("_key")).agg(F.first(F.struct("kept", "gone")).alias("_verdict")))
+    judged = docs.withColumn("_key", _document_key()).join(changes, "_key", "left")
+    gone = F.col("_verdict.gone")
+    lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(gone, _line_hash(line)))
+    out = (judged.where(F.coalesce("_verdict.kept", F.lit(True)))
+           .withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.when(gone.isNull(), F.col("n_chars"))
+                             .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return out.select(docs.columns)
