@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import schemas
 from shoplens.operators import (
-    approx, audits, buyers, graph, items, modeling, sessions, users as users_ops,
+    activity, approx, audits, buyers, graph, items, lookback, modeling, sessions, users as users_ops,
 )
 from shoplens.operators.facts import purchase_facts
 from shoplens.plans import inputs
@@ -119,6 +119,20 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.buyer_cohort_retention(_facts(spark, data_dir))
 
 
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases credited to the last campaign link that the device followed."""
+    return lookback.campaign_attribution(_events(spark, data_dir))
+
+
+def consented_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase value per country, by consent to ad personalisation at the time of purchase."""
+    return lookback.consented_value_by_country(_events(spark, data_dir), inputs.users(spark, data_dir))
+
+
+def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.rolling_active_devices(_events(spark, data_dir))
+
+
 # user snapshots
 def user_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshots into a keyed state table (latest per device); return the state."""

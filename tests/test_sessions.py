@@ -81,3 +81,13 @@ def test_interval_merge_equals_sessions_of_all_points(spark):
                      for r in merged.collect())
         expected = sorted((d, *v) for (d, _), v in brute_force(rows).items())
         assert got == expected
+
+
+def test_active_devices_over_a_gap(spark):
+    from shoplens.operators.activity import rolling_active_devices
+
+    days = [("20240101", "a"), ("20240101", "a"), ("20240103", "b"), ("20240302", "a"), ("20240301", None)]
+    rows = {str(r[0]): tuple(r[1:]) for r in rolling_active_devices(
+        spark.createDataFrame(days, "event_date string, user_pseudo_id string")).collect()}
+    assert len(rows) == 62 and rows["2024-01-03"] == (1, 2, 2) and rows["2024-01-29"] == (0, 0, 1)
+    assert rows["2024-02-15"] == (0, 0, 0) and rows["2024-03-02"] == (1, 1, 1)
