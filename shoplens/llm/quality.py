@@ -4,8 +4,8 @@ Everything is a DataFrame expression or an aggregation. Cross-document line freq
 normalised and hashed, and the documents of a host that hold a line are counted. Lines above the limit
 are boilerplate; they are taken out, and a document that has too little left is rejected.
 
-Copies of a document would make each of its lines look like boilerplate. So documents count as different
-only by their sketch, the least of their line hashes, which copies and most near-copies share.
+Copies of a document would make each of its lines look like boilerplate, so equal texts count as one
+document. Texts that differ at all count each.
 """
 
 from __future__ import annotations
@@ -74,10 +74,10 @@ def measure(docs: DataFrame) -> DataFrame:
 def boilerplate(measured: DataFrame) -> DataFrame:
     """(host, hash) of lines that too many different documents of a host hold."""
     hashes = F.array_distinct(F.transform("lines", lambda x: x["hash"]))
-    held = measured.where(F.size("lines") > 0).select("host", F.array_min(hashes).alias("sketch"), F.explode(hashes).alias("hash"))
-    hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    often = (held.distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") > MOST_DOCUMENTS))
+    texts = measured.select("host", F.col("key.text").alias("text"), hashes.alias("hashes"))
+    hosts = texts.select("host", "text").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
+    often = (texts.dropDuplicates(["host", "text"]).select("host", F.explode("hashes").alias("hash"))
+             .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOST_DOCUMENTS))
     return often.join(hosts, "host").where(F.col("n") > MOST_SHARE * F.col("documents")).select("host", "hash")
 
 
