@@ -12,27 +12,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.given_names import GIVEN_NAMES
 from shoplens.llm.storage import stored
 
-# common given names by script and gender; a known name before another capitalised word is a person
-GIVEN_NAMES = {
-    ("latin", "female"): ["Anna", "Carmen", "Charlotte", "Claire", "Emily", "Emma", "Julia", "Laura", "Maria", "Sarah", "Sofia", "Susan"],
-    ("latin", "male"): ["Carlos", "Daniel", "David", "James", "John", "Lukas", "Martin", "Michael", "Pablo", "Peter", "Pierre", "Thomas"],
-    ("cyrillic", "female"): ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга"],
-    ("cyrillic", "male"): ["Алексей", "Борис", "Владимир", "Иван", "Михаил", "Сергей"],
-}
+
+def _one_of(words: list[str]) -> str:
+    """A pattern for any of the words that reads common beginnings once, so a long list stays fast."""
+    rest: dict[str, list[str]] = {}
+    for word in sorted(set(words)):
+        if word:
+            rest.setdefault(word[0], []).append(word[1:])
+    found = "|".join(first + _one_of(ends) for first, ends in rest.items())
+    return f"(?:{found})" + "?" * ("" in words) if found else ""
+
+
+# a known given name before another capitalised word is a person, but not in San Diego County
 _NAMES = [n for names in GIVEN_NAMES.values() for n in names]
+_AREA = r"(?:\(\d{1,5}\)|\d{1,5})"
+_PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}",  # (212) 555-0100
+    r"\+[1-9]\d{0,2}[ .-]?(?:\(0\) ?)?(?:" + "|".join([
+        r"\d(?:[ .-]\d{2}){4}",  # +33 1 23 45 67 89
+        _AREA + r"[ .-]?\d{3}[ .-]\d{2}[ .-]\d{2}",  # +7 495 123-45-67
+        _AREA + r"[ .-]?\d{3,4}[ .-]\d{3,4}",  # +44 20 7946 0958
+        _AREA + r"(?:[ .-]\d{2}){3,4}",  # +41 44 12 34 56
+        _AREA + r"[ ./-]?\d{5,8}",  # +49 30 1234567
+    ]) + ")",
+    r"0\d(?:[ .-]\d{2}){4}",  # 01 23 45 67 89
+    r"(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])(?:\d{5,8}|\d{3,4}[ -]\d{3,4})",  # 030 1234567, 020 7946 0958
+    r"8[ -]?\(?\d{3}\)?[ -]\d{3}-\d{2}-\d{2}",  # 8 (495) 123-45-67
+]
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\d.])(?:" + "|".join(f"(?:{p})(?!\\d)" for p in _PHONES) + ")",
     "card": r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])",
-    # looking at the initial first keeps the search fast
-    "person": f"(?=[{''.join(sorted({n[0] for n in _NAMES}))}])" + r"(?<!\p{L})(?:" + "|".join(_NAMES) + r") \p{Lu}\p{Ll}+",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32,}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])",
+    "person": r"(?<!\p{L}|San |Santa )" + _one_of(_NAMES) + r" \p{Lu}\p{Ll}+",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-HINT = r"[0-9@]|" + PATTERNS["person"]  # cheap to look for, and in every text with an entity
+HINT = r"[0-9@]|AKIA|[a-fA-F]{32}|" + PATTERNS["person"]  # cheap to look for, and in every text with an entity
 ATTEMPTS = 20
 CYRILLIC = "абвгдежзиклмнопрстуфхцчшэюя"
 LATIN = "abcdefghijklmnopqrstuvwxyz"
@@ -71,10 +90,13 @@ def _pick(values: str | list[str], at: Column) -> Column:
 
 def _scrambled(entity: Column, seed: Column, hexadecimal: Column) -> Column:
     """Each letter and digit replaced by one of its kind."""
+    capitals = F.regexp_like(entity, F.lit("^[0-9]*[A-F][0-9A-F]*$"))
+
     def other(c: Column, i: Column) -> Column:
         latin, cyrillic = _pick(LATIN, _drawn(seed, i, 26)), _pick(CYRILLIC, _drawn(seed, i, len(CYRILLIC)))
         letter = F.when(F.regexp_like(c, F.lit(r"\p{IsCyrillic}")), cyrillic).otherwise(latin)
-        return (F.when(hexadecimal, _pick("0123456789abcdef", _drawn(seed, i, 16)))
+        digit = _pick("0123456789abcdef", _drawn(seed, i, 16))
+        return (F.when(hexadecimal, F.when(capitals | F.regexp_like(c, F.lit("[A-F]")), F.upper(digit)).otherwise(digit))
                 .when(F.regexp_like(c, F.lit(r"\p{N}")), _drawn(seed, i, 10).cast("string"))
                 .when(F.regexp_like(c, F.lit(r"\p{Lu}")), F.upper(letter))
                 .when(F.regexp_like(c, F.lit(r"\p{L}")), letter).otherwise(c))
@@ -82,18 +104,18 @@ def _scrambled(entity: Column, seed: Column, hexadecimal: Column) -> Column:
 
 
 def surrogate(entity: Column, k: Column, seed: Column) -> Column:
-    scrambled = _scrambled(entity, seed, F.regexp_like(entity, F.lit("^[0-9a-f]{32,}$")) & (k == "secret"))
+    scrambled = _scrambled(entity, seed, F.regexp_like(entity, F.lit("^[0-9a-fA-F]{32,}$")) & (k == "secret"))
     part = lambda p, i: (F.when(F.length(p) == 1, _drawn(seed, i, 10)).when(F.length(p) == 2, 10 + _drawn(seed, i, 90))
                          .otherwise(100 + _drawn(seed, i, 150)).cast("string"))
     address = F.array_join(F.transform(F.split(entity, r"\."), part), ".")
     ending = F.regexp_extract(entity, r"\.[^.]+$", 0)
     email = F.concat(_scrambled(F.expr("left(entity, length(entity) - length(regexp_extract(entity, '[.][^.]+$', 0)))"), seed, F.lit(False)), ending)
-    country = F.regexp_extract(entity, r"^\+\d{1,3}", 0)
+    country = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?:[ .-]?\(0\))?|0)", 0)
     phone = F.concat(country, F.substring(scrambled, F.length(country) + 1, F.length(entity)))
     body = F.concat(F.substring(entity, 1, 1), F.substring(scrambled, F.lit(2), F.length(entity) - 2))
     card = F.concat(body, check_digit(_digits(body)))
     given, family = F.split_part(entity, F.lit(" "), F.lit(1)), F.split_part(scrambled, F.lit(" "), F.lit(2))
-    person = F.coalesce(*[F.when(given.isin(names), _pick(names, _drawn(seed, F.lit(-1), len(names)))) for names in GIVEN_NAMES.values()])
+    person = F.coalesce(*[F.when(given.isin(names), F.get(F.split(F.lit(" ".join(names)), " "), _drawn(seed, F.lit(-1), len(names)))) for names in GIVEN_NAMES.values()])
     return (F.when(k == "ip", address).when(k == "email", email).when(k == "phone", phone).when(k == "card", card)
             .when(k == "person", F.concat_ws(" ", person, family)).otherwise(scrambled))
 
