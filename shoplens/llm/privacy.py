@@ -4,11 +4,13 @@ Texts are searched, cut and put together again by DataFrame functions alone. Eve
 one surrogate, derived from a secret key, so all its mentions stay recognisable as one. A surrogate keeps
 the format: digits stay digits, letters keep case and script, a card number keeps a valid check digit, an
 address part stays in range, and a person's name keeps its gender and script. Surrogates that two entities
-share, or that are themselves entities of the corpus, are drawn again.
+share, or that are themselves entities of the corpus, are drawn again, from a wider format once their own is full.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,13 +105,23 @@ def _scrambled(entity: Column, seed: Column, hexadecimal: Column) -> Column:
     return F.array_join(F.transform(F.split(entity, ""), other), "")
 
 
-def surrogate(entity: Column, k: Column, seed: Column) -> Column:
+def surrogate(entity: Column, k: Column, seed: Column, wider: int = 0) -> Column:
+    """An entity of the same kind and format.
+
+    `wider` makes room: the parts of an address may have any length, and names, mail addresses and phone
+    numbers get so many more characters. The other kinds have room enough.
+    """
+    if wider:
+        more = lambda c: F.repeat(c, F.lit(wider))
+        entity = (F.when(k == "email", F.concat(more(F.lit("x")), entity))
+                  .when(k.isin("person", "phone"), F.concat(entity, more(F.substring(entity, -1, 1)))).otherwise(entity))
     scrambled = _scrambled(entity, seed, F.regexp_like(entity, F.lit("^[0-9a-fA-F]{32,}$")) & (k == "secret"))
+    byte = lambda p, i: _drawn(seed, i, 256).cast("string")
     part = lambda p, i: (F.when(F.length(p) == 1, _drawn(seed, i, 10)).when(F.length(p) == 2, 10 + _drawn(seed, i, 90))
                          .otherwise(100 + _drawn(seed, i, 150)).cast("string"))
-    address = F.array_join(F.transform(F.split(entity, r"\."), part), ".")
+    address = F.array_join(F.transform(F.split(entity, r"\."), byte if wider else part), ".")
     ending = F.regexp_extract(entity, r"\.[^.]+$", 0)
-    email = F.concat(_scrambled(F.expr("left(entity, length(entity) - length(regexp_extract(entity, '[.][^.]+$', 0)))"), seed, F.lit(False)), ending)
+    email = F.concat(_scrambled(F.substring(entity, F.lit(1), F.length(entity) - F.length(ending)), seed, F.lit(False)), ending)
     country = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?:[ .-]?\(0\))?|0)", 0)
     phone = F.concat(country, F.substring(scrambled, F.length(country) + 1, F.length(entity)))
     body = F.concat(F.substring(entity, 1, 1), F.substring(scrambled, F.lit(2), F.length(entity) - 2))
@@ -123,13 +135,13 @@ def surrogate(entity: Column, k: Column, seed: Column) -> Column:
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(entity, surrogate) for a stored table of different entities with their kind.
 
-    Each surrogate belongs to one entity and is none itself. An entity whose format leaves no free
-    surrogate after ATTEMPTS draws stops the job.
+    Each surrogate belongs to one entity and is none itself. An entity that gets no free surrogate in
+    ATTEMPTS draws has a format that is nearly full; its next draws are from wider and wider formats.
     """
     done, left = None, entities
-    for attempt in range(ATTEMPTS):
+    for attempt in count():
         seed = F.sha2(F.concat_ws("|", F.lit(key), F.col("kind"), F.lit(str(attempt)), F.col("entity")), 256)
-        drawn = stored(left.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), seed)), "surrogates-drawn")
+        drawn = stored(left.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), seed, max(0, attempt - ATTEMPTS + 1))), "surrogates-drawn")
         taken = entities.select(F.col("entity").alias("surrogate"))
         if done is not None:
             taken = taken.unionByName(done.select("surrogate"))
@@ -139,7 +151,6 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         left = entities.join(done, "entity", "left_anti")
         if left.isEmpty():
             return done
-    raise ValueError(f"no distinct surrogates for some entities after {ATTEMPTS} draws")
 
 
 def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
