@@ -4,7 +4,8 @@ Every element gets a density: characters per tag, lowered by the share that stan
 densities of an element's children are added up, and the subtree with the highest sum holds the article
 (Sun, Song and Liao, "DOM Based Content Extraction via Text Density", 2011). The lowest density on the path
 from there to the body is the threshold that other subtrees must reach to belong to the article too.
-Elements that are never article text, by tag or by what their class says, are left out beforehand.
+Elements that stand beside the article, by tag or by what their class says, are left out beforehand,
+unless they hold the page's only article or most of its text, as a form or layout around a whole page does.
 """
 
 from __future__ import annotations
@@ -29,20 +30,24 @@ CLOSES_P = frozenset("address article aside blockquote center details dialog dir
 SAME_LEVEL = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
               "option": ("option",)}
 LISTS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
-# words in a class, id or role that mark something beside the article
-BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
-                    r"comments?|disqus|replies|respond|sidebar|side|widget|menu|navbar|nav|navigation|breadcrumbs?|footer|masthead|"
-                    r"share|sharing|social|related|recommended|pagination|login|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# classes, ids and roles that mark something beside the article: site-footer, but not has-sidebar
+_BESIDE = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
+           r"comments?|disqus|replies|respond|sidebar|side|widget|menu|navbar|nav|navigation|breadcrumbs?|footer|masthead|"
+           r"share|sharing|social|related|recommended|pagination|login|search|complementary|contentinfo)")
+_PLACE = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|article|posts|articles|stories|news|list|links?|items?|"
+          r"box|block|bar|buttons?|icons?|body|area|section|form|wrapper|container|inner|content|signup|slot|unit|text|\d+)")
+BESIDE = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_BESIDE}(?:[_-]+(?:{_BESIDE}|{_PLACE}))*(?!\S)", re.I)
+MOST_TEXT = 0.75  # share of the page's text outside links
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "skip", "beside", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: "Node | None", skip: bool):
-        self.tag, self.parent, self.skip, self.children = tag, parent, skip, []
+    def __init__(self, tag: str, parent: "Node | None", skip: bool, beside: bool = False):
+        self.tag, self.parent, self.skip, self.beside, self.children = tag, parent, skip, beside, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -82,17 +87,38 @@ def parse(html: str) -> Node:
                 opened = opened.parent
         attributes = tag[3]
         label = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if attributes else ""
-        child = Node(name, node, name in NO_TEXT or name in FURNITURE or bool(label and BESIDE.search(label))
-                     or bool(attributes and HIDDEN.search(attributes)))
+        child = Node(name, node, name in NO_TEXT or bool(attributes and HIDDEN.search(attributes)),
+                     name in FURNITURE or bool(label and BESIDE.search(label)))
         node.children.append(child)
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(html, at)
             at = end.start() if end else len(html)
         if name not in VOID and not attributes.endswith("/"):
             node = child
+    _leave_out_beside(root)
     return root
 
 
+def _leave_out_beside(root: Node) -> None:
+    """Skip what stands beside the article, but nothing that the article itself is in."""
+    nodes = _in_order(root)
+    if not any(n.beside for n in nodes):
+        return
+    inside, holds, apart = {}, {}, {id(root): False}  # characters outside links, an article, below something beside
+    for node in nodes[1:]:
+        apart[id(node)] = node.beside or apart[id(node.parent)]
+    is_article = lambda n: n.tag in ("article", "main") and not n.beside
+    stands_free = any(is_article(n) and not apart[id(n)] for n in nodes)
+    for node in reversed(nodes):
+        below = [c for c in node.children if isinstance(c, Node) and not c.skip]
+        own = sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        inside[id(node)] = 0 if node.tag == "a" else own + sum(inside[id(c)] for c in below)
+        holds[id(node)] = is_article(node) or any(holds[id(c)] for c in below)
+    for node in nodes:
+        if node.beside and (stands_free or not holds[id(node)] and inside[id(node)] <= MOST_TEXT * inside[id(root)]):
+            node.skip = True
+
+
 def _in_order(root: Node) -> list[Node]:
     """Elements that may hold article text, parents first."""
     out, todo = [], [root]
