@@ -55,7 +55,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt to 40 shards of nearly equal bytes."""
     placed = sharding.shard_documents(table(spark, data_dir, "documents"))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return placed.select(F.col("doc_id").cast("long").alias("doc_id"), "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 
 

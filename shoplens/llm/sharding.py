@@ -5,7 +5,7 @@ id. To cut that order into shards of equal bytes, the exact bytes below candidat
 counted over all partitions; each round looks only at the key ranges that still hold a boundary and
 divides them further, until every boundary is within the tolerance or down to one key (Kale and
 Krishnan, "A Comparison Based Parallel Sorting Algorithm", 1993). No document moves before the
-boundaries are final.
+boundaries are final; then each moves once, with all its columns, into the files of its shard.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import slots, stored
+from shoplens.plans.inputs import new_workspace
 
 SHARDS = 40
 TOLERANCE = 0.001  # of a shard's bytes
 ROUND_BITS = 8
 ROW_BYTES = 16  # counted for each document besides its text
+WAYS = 16  # tasks that may share the writing of a shard
 
 
 
@@ -92,24 +94,25 @@ def _ordered(key: int) -> int:
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
-    """Per row: doc_id, size, text_crc32, shard (0 to shards - 1) and slot, gapless from 0 in its shard.
+    """Write the documents as one folder of files for each shard, and continue from these files.
 
-    A document's size is the UTF-8 bytes of its text and ROW_BYTES more; a null text has no bytes and
-    the crc32 of the empty text. Copies of a text share a shard unless a boundary has to fall among
-    them. Repeated rows are placed like any other; an empty table gives no rows; other columns are
-    ignored.
+    Per row: all columns of `docs`, size, shard (0 to shards - 1) and slot, gapless from 0 in its shard.
+    A document's size is the UTF-8 bytes of its text and ROW_BYTES more; a null text has no bytes. Copies
+    of a text share a shard unless a boundary has to fall among them. Repeated rows are placed like any
+    other; an empty table gives no rows. `docs` is read more than once and must be stored.
     """
     text = F.coalesce("text", F.lit(""))
-    sized = stored(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_key"),
-        F.xxhash64("doc_id").alias("doc_key")), "document-sizes")
-    ends = boundaries(sized, shards, tolerance)
+    keyed = (docs.withColumn("size", (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long"))
+             .withColumn("text_key", F.xxhash64(text)).withColumn("doc_key", F.xxhash64("doc_id")))
+    ends = boundaries(stored(keyed.select("size", "text_key", "doc_key"), "document-sizes"), shards, tolerance)
     # the number of boundaries not above a row: one comparison each, for a fixed number of shards
     flipped = F.lit(-(1 << 63))
     row = F.struct(F.col("text_key").bitwiseXOR(flipped).alias("a"), F.col("doc_key").bitwiseXOR(flipped).alias("b"))
     inner = [F.struct(F.lit(_ordered(e >> 64)).alias("a"), F.lit(_ordered(e & ((1 << 64) - 1))).alias("b"))
              for e in ends if e < 1 << 128]
     shard = F.size(F.filter(F.array(*inner), lambda e: e <= row)) if inner else F.lit(0)
-    placed = sized.withColumn("shard", shard.cast("int"))
-    return slots(placed, "shard", "doc_key").select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot"))
+    placed = (slots(keyed.withColumn("shard", shard.cast("int")), "shard", "doc_key", WAYS)
+              .select(*docs.columns, "size", F.col("slot").cast("long").alias("slot"), "shard"))
+    path = new_workspace(docs.sparkSession, "shards")
+    placed.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
