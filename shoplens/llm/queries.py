@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, grammar_store, licenses, packing, pages, privacy, quality, repeats, sharding, simhash
+from shoplens.llm import (
+    decontamination, fill_in_middle, grammar_store, licenses, packing, pages, privacy, quality, repeats, sentence_pieces, sharding, simhash,
+)
 from shoplens.llm.storage import table
 from shoplens.plans.inputs import new_workspace
 
@@ -78,3 +80,19 @@ def surrogate_key() -> str:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_text(table(spark, data_dir, "pages"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of all documents as fill-in-the-middle texts, and of the texts restored from them."""
+    moved = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of all documents as SentencePiece ids, and of the texts decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = sentence_pieces.decode(sentence_pieces.encode(table(spark, data_dir, "documents"), model), model)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
