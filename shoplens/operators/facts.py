@@ -100,4 +100,4 @@ def purchase_transactions(events: DataFrame) -> DataFrame:
 
 def enforce_fact_schema(df: DataFrame) -> DataFrame:
     """Cast and order columns exactly as the declared fact table."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FACT.fields])
+    return df.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.FACT.fields])

@@ -29,16 +29,14 @@ REPORT_RULES = [
 ]
 
 
-def rule_condition(rule: str):
-    """Column that is true when a row satisfies the rule text."""
-    if rule.endswith(" is not null"):
-        return F.col(rule[: -len(" is not null")]).isNotNull()
-    if rule.endswith(" or is null"):
-        body = rule[: -len(" or is null")]
-        column = body.split()[0]
-        # NaN compares greater than every number in Spark; the rule treats it as not >= 0.
-        return F.col(column).isNull() | (F.expr(body) & ~F.isnan(F.col(column)))
-    return F.expr(rule)
+def rule_condition(rule: str) -> str:
+    """SQL condition that is true when a row satisfies the rule text."""
+    if not rule.endswith(" or is null"):
+        return rule
+    body = rule[: -len(" or is null")]
+    column = body.split()[0]
+    # NaN compares greater than every number in Spark; the rule treats it as not >= 0.
+    return f"{column} IS NULL OR ({body} AND NOT isnan({column}))"
 
 
 def violations(df: DataFrame, rules: list[str]) -> DataFrame:
@@ -47,7 +45,7 @@ def violations(df: DataFrame, rules: list[str]) -> DataFrame:
     A condition evaluating to NULL counts as passed.
     """
     broken = F.array_compact(F.array(*[
-        F.when(~F.coalesce(rule_condition(r), F.lit(True)), F.lit(r)) for r in rules
+        F.when(F.expr(f"NOT coalesce({rule_condition(r)}, true)"), F.lit(r)) for r in rules
     ]))
     return df.select(F.explode(broken).alias("rule"), *df.columns)
 
@@ -55,8 +53,12 @@ def violations(df: DataFrame, rules: list[str]) -> DataFrame:
 def rule_counts(df: DataFrame, rules: list[str]) -> DataFrame:
     """One row: the number of rows breaking each rule, in rule order (one scan, no shuffle
     beyond the final merge of per-task counts)."""
-    return df.agg(*[F.count_if(~F.coalesce(rule_condition(r), F.lit(True))).cast("long").alias(f"r{i}")
-                    for i, r in enumerate(rules)])
+    return df.agg(*count_columns(rules))
+
+
+def count_columns(rules: list[str]) -> list:
+    """One aggregate per rule, counting the rows that break it."""
+    return [F.expr(f"count_if(NOT coalesce({rule_condition(r)}, true)) AS r{i}") for i, r in enumerate(rules)]
 
 
 def null_violations(df: DataFrame, columns: list[str]) -> DataFrame:

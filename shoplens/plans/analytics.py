@@ -52,7 +52,7 @@ def raw_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = inputs.new_workspace(spark, "raw_event_quarantine")
     ev = _events(spark, data_dir)
     audits.raw_event_quarantine(ev).write.parquet(f"{ws}/quarantine")
-    loads.load_full_refresh(spark, audits.clean_events(ev), f"{ws}/facts")
+    loads.load_full_refresh(spark, audits.clean_events(ev), inputs.new_warehouse(spark, "raw_event_quarantine").facts)
     return spark.read.parquet(f"{ws}/quarantine")
 
 
@@ -136,11 +136,10 @@ def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 # user snapshots
 def user_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshots into a keyed state table (latest per device); return the state."""
-    root = inputs.new_workspace(spark, "user_snapshot_latest") + "/user_state"
     snapshots = users_ops.snapshot_rows(inputs.users(spark, data_dir))
-    state.upsert_latest(spark, snapshots, root)
-    columns = ["user_pseudo_id", *[n for n, _ in users_ops.STATE_COLUMNS]]
-    return state.read_state(spark, root, snapshots.select(*columns).schema)
+    users = state.state_table(inputs.new_warehouse(spark, "user_snapshot_latest"), "users", snapshots.schema)
+    state.upsert_latest(spark, snapshots, users)
+    return state.read_state(spark, users)
 
 
 def user_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from shoplens.operators import quality
 from shoplens.operators.facts import drop_marked, flatten, keep_events, purchase_facts
 from shoplens.operators.report import grouped_sum_count, monthly_report
 from shoplens.plans import inputs
-from shoplens.plans.refresh import Warehouse, refresh, stored_report
+from shoplens.plans.refresh import refresh, stored_report
 from shoplens.sinks import loads, tables
 
 RAW_COLUMNS = ["event_date", "event_timestamp", "event_name", "user_pseudo_id", "event_value_in_usd"]
@@ -38,28 +38,25 @@ def scan_sharded_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialise the fact layer, then read it back with its declared schema and order."""
-    root = inputs.new_workspace(spark, "scan_table") + "/facts"
-    loads.load_full_refresh(spark, _events(spark, data_dir), root)
-    return loads.stored_facts(spark, root)
+    facts = inputs.new_warehouse(spark, "scan_table").facts
+    loads.load_full_refresh(spark, _events(spark, data_dir), facts)
+    return loads.stored_facts(spark, facts)
 
 
 def write_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts written partitioned by date and sorted by medium within files; read back."""
-    root = inputs.new_workspace(spark, "write_partitioned_clustered") + "/facts"
-    tables.write_declared(loads.facts_of(_events(spark, data_dir)), root, schemas.FACT,
-                          loads.DATE_COL, loads.CLUSTER)
-    return loads.stored_facts(spark, root)
+    facts = inputs.new_warehouse(spark, "write_partitioned_clustered").facts
+    tables.store(loads.facts_of(_events(spark, data_dir)), facts)
+    return loads.stored_facts(spark, facts)
 
 
 def write_rebuild_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report written twice as one file sorted by month; the second run replaces the first."""
-    root = inputs.new_workspace(spark, "write_rebuild_clustered") + "/report"
+    stored = inputs.new_warehouse(spark, "write_rebuild_clustered").report
     report = monthly_report(_facts(spark, data_dir))
     for _ in range(2):
-        tables.write_declared(report, root, schemas.REPORT, sort_within=["report_month"])
-    from shoplens.sources import read_table
-
-    return read_table(spark, root, schemas.REPORT)
+        tables.store(report, stored)
+    return tables.read(spark, stored)
 
 
 def filter_event_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +148,6 @@ def assert_row_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job as a full refresh: load, check, rebuild the report, check; return it."""
-    wh = Warehouse(inputs.new_workspace(spark, "refresh_pipeline"))
+    wh = inputs.new_warehouse(spark, "refresh_pipeline")
     refresh(spark, _events(spark, data_dir), wh, full_refresh=True)
     return stored_report(spark, wh)

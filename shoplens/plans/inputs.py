@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shoplens import schemas
+from shoplens.sinks.warehouse import Warehouse
 from shoplens.sources import read_catalog, read_events, read_users, shard_paths
 
 EVENTS = "ga_events"
@@ -52,6 +53,14 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/shoplens/{job}/{uuid.uuid4().hex}"
 
 
+def new_warehouse(spark: SparkSession, job: str) -> Warehouse:
+    """An empty warehouse for one run of a job, in namespaces of its own."""
+    root = new_workspace(spark, job)
+    wh = Warehouse(root, f"{job}_{root.rsplit('/', 1)[1][:12]}_")
+    wh.create_namespaces(spark)
+    return wh
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() write to the shared folder named by the session."""
     if not spark.sparkContext.getCheckpointDir():

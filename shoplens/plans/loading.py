@@ -15,16 +15,16 @@ from shoplens import schemas
 from shoplens.operators import quality
 from shoplens.operators.report import monthly_report, ordered_in_one_partition, ordered_report
 from shoplens.plans import inputs
-from shoplens.plans.refresh import Warehouse, check, rebuild_report, stored_report
+from shoplens.plans.refresh import check, rebuild_report, stored_report
 from shoplens.sinks import export, loads
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the declared, date-partitioned fact table from all shards; return it read back."""
-    wh = Warehouse(inputs.new_workspace(spark, "full_refresh_load"))
+    wh = inputs.new_warehouse(spark, "full_refresh_load")
     loads.load_full_refresh(spark, inputs.events(spark, data_dir, schemas.FACT_SOURCE), wh.facts)
     stored = loads.stored_facts(spark, wh.facts)
-    broken = check(stored, quality.FACT_RULES[:2], wh.assertions, "silver")
+    broken = check(stored, quality.FACT_RULES[:2], wh.fact_violations)
     if any(broken.values()):
         # the table holds all facts either way; the broken rows are also stored with the assertions
         logging.getLogger(__name__).warning("facts lack required values: %s", broken)
@@ -33,7 +33,7 @@ def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_from_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully refresh the facts, then rebuild the report from the stored table alone."""
-    wh = Warehouse(inputs.new_workspace(spark, "report_from_stored_facts"))
+    wh = inputs.new_warehouse(spark, "report_from_stored_facts")
     loads.load_full_refresh(spark, inputs.events(spark, data_dir, schemas.FACT_SOURCE), wh.facts)
     rebuild_report(spark, wh)
     return stored_report(spark, wh)
@@ -68,11 +68,11 @@ def assertion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from shoplens.operators.facts import purchase_facts
 
-    wh = Warehouse(inputs.new_workspace(spark, "assertion_summary"))
+    wh = inputs.new_warehouse(spark, "assertion_summary")
     facts = purchase_facts(inputs.events(spark, data_dir, schemas.FACT_SOURCE))
     counts = [("silver", rule, n) for rule, n in
-              check(facts, quality.FACT_RULES, wh.assertions, "silver").items()]
+              check(facts, quality.FACT_RULES, wh.fact_violations).items()]
     counts += [("gold", rule, n) for rule, n in
-               check(monthly_report(facts), quality.REPORT_RULES, wh.assertions, "gold").items()]
+               check(monthly_report(facts), quality.REPORT_RULES, wh.report_violations).items()]
     return spark.createDataFrame([(layer, rule, n, n == 0) for layer, rule, n in counts],
                                  "layer string, rule string, violations bigint, passed boolean")

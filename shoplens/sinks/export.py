@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.sinks import tables
-from shoplens.sources.tables import current_folder
-
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -52,8 +49,7 @@ def export_csv(ordered: DataFrame, path: str, single_file: bool = False) -> None
     single file should come in one partition.
     """
     out = ordered.coalesce(1) if single_file else ordered
-    root = path.rstrip("/")
-    tables.commit(ordered.sparkSession, root, tables.write_csv_run(out, root, CSV_OPTIONS))
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 EMPTY_SENTINEL = "\u0000empty\u0000"  # stands for a quoted empty field while parsing
@@ -68,7 +64,7 @@ def read_exported_lines(spark, path: str) -> DataFrame:
     cols = ["report_month", "traffic_source_medium", "purchased_value_usd",
             "total_purchased_items", "total_purchases", "avg_items_per_purchase"]
     df = (spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_SENTINEL)
-          .option("multiLine", "true").schema(", ".join(f"{c} string" for c in cols)).csv(current_folder(spark, path)))
+          .option("multiLine", "true").schema(", ".join(f"{c} string" for c in cols)).csv(path))
     # file name, then position inside the file: the export's own order
     ordered = (df.withColumn("_f", F.col("_metadata.file_name"))
                .withColumn("_i", F.monotonically_increasing_id()).orderBy("_f", "_i"))

@@ -2,12 +2,13 @@
 
 * full refresh: rebuild every date partition from all shards, retiring dates that vanished;
 * incremental append: only dates after the stored high-water mark (strict, so late rows of
-  a loaded date wait for a full refresh, a look-back merge or a backfill);
+  a loaded date wait for a full refresh, a look-back merge, a backfill or a repair load);
+* arrival append: add facts to dates that may be stored already;
 * merge upsert: re-read the last `lookback_days` before the mark as well and merge on the
   four-column key with NULL-safe equality, rewriting only the touched dates;
 * backfill: replace exactly the partitions of a date range, reading only its shards.
 
-The mark is read from the table's last commit, so it is never ahead of a date that was not fully written.
+The mark is read from the published table, so it is never ahead of a date that was not fully written.
 """
 
 from __future__ import annotations
@@ -20,22 +21,19 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators.facts import enforce_fact_schema, purchase_facts
 from shoplens.sinks import tables
+from shoplens.sinks.tables import StoredTable
 from shoplens.sources.events import read_events
-from shoplens.sources.tables import read_table
 
 DATE_COL = "event_date"
-CLUSTER = ["traffic_source_medium"]
 EPOCH = dt.date(1970, 1, 1)
-NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-FACT_TABLE_COMMENT = "Purchase events with the traffic medium, one row per purchase event"
 
 
-def high_water_mark(spark: SparkSession, root: str) -> dt.date | None:
-    """Greatest stored event_date, from the last commit (no data file is opened).
+def high_water_mark(spark: SparkSession, facts: StoredTable) -> dt.date | None:
+    """Greatest stored event_date, from the catalog (no data file is opened).
 
     Facts without a date are stored too, for the checks to report; they have no say in the mark.
     """
-    dates = [dt.date.fromisoformat(v) for v in tables.partition_values(spark, root) if v != NO_DATE]
+    dates = [dt.date.fromisoformat(v) for v in tables.partition_values(spark, facts) if v != tables.NO_VALUE]
     return max(dates, default=None)
 
 
@@ -53,40 +51,31 @@ def facts_of(events: DataFrame) -> DataFrame:
     return enforce_fact_schema(purchase_facts(events))
 
 
-def declare_fact_table(spark: SparkSession, root: str, database: str = "silver",
-                       table: str = "purchase_traffic_source_medium") -> None:
-    tables.declare_table(
-        spark, database, table, root, schemas.FACT, FACT_TABLE_COMMENT, partition_by=DATE_COL,
-        required=schemas.FACT_REQUIRED, column_comments=schemas.FACT_COMMENTS,
-        properties={"layer": "silver", "grain": "purchase_event", "refresh": "daily"},
-        database_comment="Purchase facts, checked on every load")
-
-
-def write_facts(facts: DataFrame, root: str, retire=None) -> None:
-    tables.write_declared(facts, root, schemas.FACT, DATE_COL, CLUSTER, retire)
-    declare_fact_table(facts.sparkSession, root)
-
-
-def load_full_refresh(spark: SparkSession, events: DataFrame, root: str) -> None:
+def load_full_refresh(spark: SparkSession, events: DataFrame, facts: StoredTable) -> None:
     """Rebuild the whole fact table; dates absent from the new rows disappear."""
-    write_facts(facts_of(events), root, retire=lambda value: True)
+    tables.store(facts_of(events), facts, retire=lambda value: True)
 
 
-def load_incremental(spark: SparkSession, events: DataFrame, root: str) -> None:
+def load_incremental(spark: SparkSession, events: DataFrame, facts: StoredTable) -> None:
     """Append the facts of dates after the stored mark (1970-01-01 for an empty table)."""
-    mark = high_water_mark(spark, root) or EPOCH
+    mark = high_water_mark(spark, facts) or EPOCH
     batch = facts_of(newer_than(events, mark)).where(F.col(DATE_COL) > F.lit(mark))
-    write_facts(batch, root)
+    tables.store(batch, facts)
+
+
+def load_arrived(spark: SparkSession, events: DataFrame, facts: StoredTable) -> None:
+    """Add the facts of newly arrived events, whatever their dates; nothing stored is read or replaced."""
+    tables.store(facts_of(events), facts, append=True)
 
 
-def load_new_shards(spark: SparkSession, source: str, root: str) -> None:
+def load_new_shards(spark: SparkSession, source: str, facts: StoredTable) -> None:
     """Append the facts of the shards after the stored mark; no file of an older shard is opened."""
-    mark = high_water_mark(spark, root)
+    mark = high_water_mark(spark, facts)
     start = (mark + dt.timedelta(days=1)).strftime("%Y%m%d") if mark else None
-    load_incremental(spark, read_events(spark, source, start=start), root)
+    load_incremental(spark, read_events(spark, source, start=start), facts)
 
 
-def load_merge(spark: SparkSession, events: DataFrame, root: str,
+def load_merge(spark: SparkSession, events: DataFrame, facts: StoredTable,
                lookback_days: int = 3) -> None:
     """Merge facts dated after (mark - lookback) on the four-column key.
 
@@ -94,25 +83,25 @@ def load_merge(spark: SparkSession, events: DataFrame, root: str,
     the incoming rows; repeats inside the batch all stay. Only dates the batch touches are
     read (partition filter) and rewritten; a missing table gets a full build.
     """
-    mark = high_water_mark(spark, root)
+    mark = high_water_mark(spark, facts)
     if mark is None:
-        return load_full_refresh(spark, events, root)
+        return load_full_refresh(spark, events, facts)
     since = mark - dt.timedelta(days=lookback_days)
     # the batch feeds three branches (touched dates, keys, new rows): keep it once
     batch = facts_of(newer_than(events, since)).where(F.col(DATE_COL) > F.lit(since)).persist()
     try:
-        stored = read_table(spark, root, schemas.FACT).where(F.col(DATE_COL) > F.lit(since))
+        stored = tables.read(spark, facts).where(F.col(DATE_COL) > F.lit(since))
         touched = batch.select(DATE_COL).distinct()  # at most look-back plus new days
         stored_touched = stored.join(F.broadcast(touched), DATE_COL, "left_semi")
         keys = batch.select(*schemas.FACT_KEY).distinct()
         cond = [stored_touched[k].eqNullSafe(keys[k]) for k in schemas.FACT_KEY]
         kept = stored_touched.join(keys, cond, "left_anti")
-        write_facts(kept.unionByName(batch), root)
+        tables.store(kept.unionByName(batch), facts)
     finally:
         batch.unpersist()
 
 
-def load_range(spark: SparkSession, events: DataFrame, root: str, start: dt.date,
+def load_range(spark: SparkSession, events: DataFrame, facts: StoredTable, start: dt.date,
                end: dt.date) -> None:
     """Replace exactly the partitions dated in [start, end] with the facts of those dates.
 
@@ -120,9 +109,9 @@ def load_range(spark: SparkSession, events: DataFrame, root: str, start: dt.date
     test here keeps the result exact either way.
     """
     batch = facts_of(events).where(F.col(DATE_COL).between(F.lit(start), F.lit(end)))
-    write_facts(batch, root, retire=lambda v: v != NO_DATE and start <= dt.date.fromisoformat(v) <= end)
+    tables.store(batch, facts, retire=lambda v: v != tables.NO_VALUE and start <= dt.date.fromisoformat(v) <= end)
 
 
-def stored_facts(spark: SparkSession, root: str) -> DataFrame:
+def stored_facts(spark: SparkSession, facts: StoredTable) -> DataFrame:
     """The stored fact table with its declared schema and column order."""
-    return read_table(spark, root, schemas.FACT)
+    return tables.read(spark, facts)

@@ -1,4 +1,4 @@
-"""Readers for the raw exports and for tables written by the jobs."""
+"""Readers for the raw exports."""
 
 from shoplens.sources.events import (
     preview,
@@ -8,6 +8,5 @@ from shoplens.sources.events import (
     read_users,
     shard_paths,
 )
-from shoplens.sources.tables import read_table
 
-__all__ = ["preview", "read_catalog", "read_events", "read_shards", "read_users", "read_table", "shard_paths"]
+__all__ = ["preview", "read_catalog", "read_events", "read_shards", "read_users", "shard_paths"]

@@ -16,7 +16,8 @@ from shoplens.operators.facts import PURCHASE, enforce_fact_schema, kept_purchas
 from shoplens.operators.report import monthly_report
 from shoplens.operators.sequence import HOUR_MICROS, number_flags, with_reach
 from shoplens.sinks import tables
-from shoplens.sources.tables import last_commit, read_table, table_exists
+from shoplens.sinks.tables import StoredTable
+from shoplens.sinks.warehouse import Warehouse
 
 
 def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -55,28 +56,24 @@ def read_fact_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 # monthly report -----------------------------------------------------------------------------
 
-def start_report_stream(events: DataFrame, report_root: str, checkpoint: str,
+def start_report_stream(events: DataFrame, report_table: StoredTable, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep the stored monthly report current as events arrive (late rows included).
 
     The aggregation state holds one row per (month, medium) with exact decimal sums;
     each batch replaces the small stored report with the complete current result through
-    one commit, so a replayed batch rewrites the same report.
+    one step, so a replayed batch rewrites the same report.
     """
     report = monthly_report(purchase_facts(events))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.write_declared(batch, report_root, schemas.REPORT, sort_within=["report_month"])
+        tables.store(batch, report_table)
 
     writer = (report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
     return _trigger(writer, available_now).start()
 
 
-def read_report(spark: SparkSession, report_root: str) -> DataFrame:
-    return read_table(spark, report_root, schemas.REPORT)
-
-
 # hourly purchases with a lateness limit ---------------------------------------------------
 
 PART = "part"
@@ -99,28 +96,30 @@ def hourly_sums(events: DataFrame, allowed_hours: int = 48) -> DataFrame:
                  F.sum(F.col("event_value_in_usd").cast(MONEY)).alias("value_exact")))
 
 
-def start_hourly_stream(events: DataFrame, root: str, checkpoint: str, allowed_hours: int = 48,
+def hourly_table(wh: Warehouse) -> StoredTable:
+    return wh.table("gold", "hourly_purchases", HOURLY, PART, ("window_start",), comment="Purchases per UTC hour, open and closed")
+
+
+def start_hourly_stream(events: DataFrame, table: StoredTable, checkpoint: str, allowed_hours: int = 48,
                         available_now: bool = True) -> StreamingQuery:
     """Sum purchases per hour and close each hour once no row that counts can still arrive.
 
     Arrival times alone close hours, never event times, so a device whose clock runs ahead closes
     nothing early. The sums of open hours (some days of them) are replaced with every batch; closed hours
-    are written once. One commit holds both, named after the batch, so a replayed batch is skipped.
+    are written once. Both are published together with the number of the batch, so a replayed batch is skipped.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        label = f"batch-{batch_id}"
-        if last_commit(spark, root)["label"] == label:
+        if tables.notes(spark, table).get("batch") == str(batch_id):
             return
         latest = batch.agg(F.max(F.unix_micros("ingested_at"))).collect()[0][0]  # one number per batch
         if latest is None:
             return  # rows without an arrival time never count
         sums = hourly_sums(batch, allowed_hours)
-        if table_exists(spark, root):
-            sums = sums.unionByName(read_table(spark, root, HOURLY).where(F.col(PART) == OPEN).drop(PART))
+        sums = sums.unionByName(tables.read(spark, table).where(F.col(PART) == OPEN).drop(PART))
         end = F.unix_micros("window_start") + F.lit((1 + allowed_hours) * MICROS_PER_HOUR)
         out = _added_up(sums).withColumn(PART, F.when(end < latest, f"closed-{batch_id}").otherwise(OPEN))
-        tables.write_declared(out, root, HOURLY, PART, ["window_start"], retire=lambda part: part == OPEN, label=label)
+        tables.store(out, table, retire=lambda part: part == OPEN, batch=str(batch_id))
 
     used = events.select("event_name", F.struct("traffic_source.medium").alias("traffic_source"), "event_timestamp",
                          "event_value_in_usd", "ingested_at")
@@ -133,12 +132,12 @@ def _added_up(sums: DataFrame) -> DataFrame:
                                             F.sum("value_exact").alias("value_exact"))
 
 
-def read_closed_hours(spark: SparkSession, root: str) -> DataFrame:
+def read_closed_hours(spark: SparkSession, table: StoredTable) -> DataFrame:
     """Purchases and value of every closed hour.
 
     If a file was delivered so late that its hour had been closed, its rows are added here.
     """
-    closed = read_table(spark, root, HOURLY).where(F.col(PART) != OPEN)
+    closed = tables.read(spark, table).where(F.col(PART) != OPEN)
     return _added_up(closed).select("window_start", "purchases",
                                     F.round("value_exact", 2).cast("double").alias("value_usd"))
 
@@ -167,7 +166,11 @@ def first_arrivals(keyed: DataFrame) -> DataFrame:
                                         F.min("ingested_at").alias("ingested_at"))
 
 
-def start_dedup_stream(events: DataFrame, root: str, checkpoint: str, horizon_days: int = 3,
+def first_arrival_table(wh: Warehouse) -> StoredTable:
+    return wh.table("silver", "first_arrivals", FIRST_ARRIVAL, PART, comment="Each event once, as it first arrived")
+
+
+def start_dedup_stream(events: DataFrame, table: StoredTable, checkpoint: str, horizon_days: int = 3,
                        available_now: bool = True) -> StreamingQuery:
     """Append each event's first arrival; copies differ only in ingested_at.
 
@@ -177,21 +180,20 @@ def start_dedup_stream(events: DataFrame, root: str, checkpoint: str, horizon_da
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        label = f"batch-{batch_id}"
-        if last_commit(spark, root)["label"] == label:
+        if tables.notes(spark, table).get("batch") == str(batch_id):
             return
         batch = batch.persist()  # read for its earliest arrival and for its events
         try:
             new = first_arrivals(batch)
             earliest = batch.agg(F.min(F.unix_micros("ingested_at"))).collect()[0][0]  # one number per batch
-            known = read_table(spark, root, FIRST_ARRIVAL)
+            known = tables.read(spark, table)
             if earliest is not None:
                 since = dt.date(1970, 1, 1) + dt.timedelta(microseconds=earliest, days=-horizon_days)
                 known = known.where((F.col(PART) >= str(since)) | F.col(PART).startswith(NO_ARRIVAL))
             new = new.join(known.select(EVENT_KEY), EVENT_KEY, "left_anti")
             day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(MICROS_PER_DAY)).cast("int"))
             part = F.concat(F.coalesce(day.cast("string"), F.lit(NO_ARRIVAL)), F.lit(f".{batch_id}"))
-            tables.write_declared(new.withColumn(PART, part), root, FIRST_ARRIVAL, PART, label=label)
+            tables.store(new.withColumn(PART, part), table, batch=str(batch_id))
         finally:
             batch.unpersist()
 
@@ -199,8 +201,8 @@ def start_dedup_stream(events: DataFrame, root: str, checkpoint: str, horizon_da
     return _trigger(writer, available_now).start()
 
 
-def read_first_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, FIRST_ARRIVAL).select(*DEDUP_OUTPUT)
+def read_first_arrivals(spark: SparkSession, table: StoredTable) -> DataFrame:
+    return tables.read(spark, table).select(*DEDUP_OUTPUT)
 
 
 # lateness routing ---------------------------------------------------------------------------
@@ -271,7 +273,12 @@ def _end_day(col: str = "session_end"):
     return F.date_from_unix_date(F.floor(F.col(col) / F.lit(86_400_000_000)).cast("int")).cast("string")
 
 
-def start_session_stream(events: DataFrame, session_root: str, checkpoint: str,
+def session_table(wh: Warehouse) -> StoredTable:
+    return wh.table("silver", "sessions", STORED_SESSION, END_DAY, ("user_pseudo_id", "session_start"),
+                    comment="Inactivity sessions per device")
+
+
+def start_session_stream(events: DataFrame, table: StoredTable, checkpoint: str,
                          gap_micros: int = 1_800_000_000, available_now: bool = True) -> StreamingQuery:
     """Maintain final inactivity sessions per device, late rows included.
 
@@ -279,8 +286,8 @@ def start_session_stream(events: DataFrame, session_root: str, checkpoint: str,
     can only join sessions ending at or after t - gap, and sessions ending earlier can
     never touch the merged result, so a batch reads and replaces only the partitions from
     the day of (earliest event - gap) onward: the last day or two in normal operation, more
-    only for a late row. Merging is exact (see merge_sessions). The batch's commit record
-    is named after its id, so a batch replayed after a restart is skipped.
+    only for a late row. Merging is exact (see merge_sessions). The batch's number
+    is published with its result, so a batch replayed after a restart is skipped.
     """
     rows = (events.where(F.col("user_pseudo_id").isNotNull() & F.col("event_timestamp").isNotNull())
             .select("user_pseudo_id", F.col("event_timestamp").alias("session_start"),
@@ -289,29 +296,24 @@ def start_session_stream(events: DataFrame, session_root: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        label = f"batch-{batch_id}"
-        if last_commit(spark, session_root)["label"] == label:
+        if tables.notes(spark, table).get("batch") == str(batch_id):
             return  # this batch was applied before a restart
         earliest = batch.agg(F.min("session_start")).collect()[0][0]  # one scalar per batch
         if earliest is None:
             return
         first_day = str(dt.date(1970, 1, 1) + dt.timedelta(microseconds=earliest - gap_micros))
-        merged = batch
-        if table_exists(spark, session_root):
-            stored = (read_table(spark, session_root, STORED_SESSION)
-                      .where(F.col(END_DAY) >= first_day).select(*batch.columns))
-            merged = batch.unionByName(stored)
+        stored = tables.read(spark, table).where(F.col(END_DAY) >= first_day).select(*batch.columns)
+        merged = batch.unionByName(stored)
         out = merge_sessions(merged, gap_micros).withColumn(END_DAY, _end_day())
-        tables.write_declared(out, session_root, STORED_SESSION, END_DAY, ["user_pseudo_id", "session_start"],
-                              retire=lambda day: day >= first_day, label=label)
+        tables.store(out, table, retire=lambda day: day >= first_day, batch=str(batch_id))
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
 
 
-def read_sessions(spark: SparkSession, session_root: str) -> DataFrame:
+def read_sessions(spark: SparkSession, table: StoredTable) -> DataFrame:
     """Stored sessions with their index per device (1, 2, ... in time order)."""
-    s = read_table(spark, session_root, STORED_SESSION)
+    s = tables.read(spark, table)
     w = Window.partitionBy("user_pseudo_id").orderBy("session_start")
     return s.select("user_pseudo_id", F.row_number().over(w).cast("long").alias("session_index"),
                     "session_start", "session_end", "events", "purchases")

@@ -24,6 +24,13 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture
+def warehouse(spark):
+    from shoplens.plans.inputs import new_warehouse
+
+    return new_warehouse(spark, "tests")
+
+
 @pytest.fixture
 def workdir(spark):
     from shoplens.plans.inputs import new_workspace

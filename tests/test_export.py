@@ -3,7 +3,6 @@ import datetime as dt
 from shoplens import schemas
 from shoplens.operators.report import ordered_report
 from shoplens.sinks import export
-from shoplens.sources.tables import current_folder
 
 
 def test_csv_round_trip_keeps_quotes_commas_spaces_and_nulls(spark, workdir):
@@ -16,6 +15,7 @@ def test_csv_round_trip_keeps_quotes_commas_spaces_and_nulls(spark, workdir):
     path = f"{workdir}/export"
     export.export_csv(export.report_as_text(ordered_report(report)), path)
     export.export_csv(export.report_as_text(ordered_report(report)), path)  # replaces the first
+    assert spark.read.text(path).where("value LIKE 'report_month,%'").count() <= spark.read.text(path).count() // 2
     got = [tuple(r) for r in export.read_exported_lines(spark, path).collect()]
     assert sorted(got, key=repr) == sorted([
         ("2024-02-01", 'a,"b"', "12345678.90", "3", "2", "1.50"),
@@ -32,7 +32,6 @@ def test_single_file_export(spark, workdir):
                       path, single_file=True)
     from shoplens.sinks.fs import FileSystem
 
-    path = current_folder(spark, path)
     files = [n for n in FileSystem(spark, path).list_names(path) if n.endswith(".csv")]
     assert len(files) == 1
     text = spark.read.text(f"{path}/{files[0]}").collect()

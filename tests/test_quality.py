@@ -6,7 +6,8 @@ from shoplens import schemas
 from shoplens.operators import quality
 from shoplens.operators.facts import purchase_facts
 from shoplens.operators.report import monthly_report
-from shoplens.plans.refresh import QualityError, Warehouse, read_violations, refresh, stored_report
+from shoplens.plans.refresh import QualityError, refresh, stored_report
+from shoplens.sinks import tables
 from tests.fixtures import HAND, events_df
 
 
@@ -51,24 +52,24 @@ def test_summary_lists_every_rule(spark):
     assert got[("gold", "total_purchases > 0")] == (0, True)
 
 
-def test_failed_fact_check_stores_rows_and_leaves_the_report(spark, workdir):
-    wh = Warehouse(workdir)
+def test_failed_fact_check_stores_rows_and_leaves_the_report(spark, warehouse):
+    wh = warehouse
     refresh(spark, events_df(spark, HAND[:3]), wh)
     before = sorted(tuple(r) for r in stored_report(spark, wh).collect())
     bad = list(HAND[:3]) + [(11, "20201203", "purchase", None, "cpc", 9, -1.0, [1])]
     with pytest.raises(QualityError):
         refresh(spark, events_df(spark, bad), wh)
     assert sorted(tuple(r) for r in stored_report(spark, wh).collect()) == before
-    assert read_violations(spark, wh.assertions, "silver").count() == 2
+    assert tables.read(spark, wh.fact_violations).count() == 2
     # the bad rows are stored, so a re-run without new input still fails
     with pytest.raises(QualityError):
         refresh(spark, events_df(spark, bad), wh)
 
 
-def test_either_layer_can_run_alone(spark, workdir):
+def test_either_layer_can_run_alone(spark, warehouse):
     from shoplens.sinks import loads
 
-    wh = Warehouse(workdir)
+    wh = warehouse
     result = refresh(spark, events_df(spark), wh, layers=("silver",))
     assert set(result) == {"silver"} and stored_report(spark, wh).count() == 0
     assert loads.stored_facts(spark, wh.facts).count() == 7

@@ -9,6 +9,7 @@ from shoplens import schemas
 from shoplens.operators.facts import purchase_facts
 from shoplens.operators.report import monthly_report
 from shoplens.operators.sessions import inactivity_sessions
+from shoplens.sinks import tables
 from shoplens.streaming import jobs
 from tests.fixtures import HAND, event_row
 
@@ -42,29 +43,29 @@ def test_fact_stream_equals_batch_facts_and_survives_restart(spark, workdir):
     assert _sorted(jobs.read_fact_sink(spark, sink)) == _sorted(batch)
 
 
-def test_report_stream_equals_batch_report(spark, workdir):
+def test_report_stream_equals_batch_report(spark, workdir, warehouse):
     glob = _arrivals(spark, f"{workdir}/in", _hand_batches())
-    jobs.start_report_stream(jobs.read_event_stream(spark, glob, 1), f"{workdir}/report",
+    jobs.start_report_stream(jobs.read_event_stream(spark, glob, 1), warehouse.report,
                              f"{workdir}/ckpt").awaitTermination()
     batch = monthly_report(purchase_facts(spark.read.schema(schemas.RAW_EVENT).parquet(glob)))
-    assert _sorted(jobs.read_report(spark, f"{workdir}/report")) == _sorted(batch)
+    assert _sorted(tables.read(spark, warehouse.report)) == _sorted(batch)
 
 
-def test_dedup_stream_keeps_first_arrival(spark, workdir):
+def test_dedup_stream_keeps_first_arrival(spark, workdir, warehouse):
     batches = _hand_batches()
     # made-up copies inside one batch, the first arrival in the middle
     batches[1] += [dict(batches[1][0], ingested_at=T0 + dt.timedelta(hours=h)) for h in (9, 1, 5)]
     glob = _arrivals(spark, f"{workdir}/in", batches)
-    jobs.start_dedup_stream(jobs.read_event_stream(spark, glob, 1), f"{workdir}/out",
+    jobs.start_dedup_stream(jobs.read_event_stream(spark, glob, 1), jobs.first_arrival_table(warehouse),
                             f"{workdir}/ckpt").awaitTermination()
-    out = jobs.read_first_arrivals(spark, f"{workdir}/out")
+    out = jobs.read_first_arrivals(spark, jobs.first_arrival_table(warehouse))
     assert out.count() == len(HAND)
     first = {r.event_timestamp: r.ingested_at for r in out.collect()}
     assert first[1] == T0.replace(tzinfo=None)
     assert first[5] == (T0 + dt.timedelta(hours=1)).replace(tzinfo=None)
 
 
-def test_hourly_stream_counts_purchases_despite_a_fast_clock(spark, workdir):
+def test_hourly_stream_counts_purchases_despite_a_fast_clock(spark, workdir, warehouse):
     def purchase(event_hours, arrival_hours, value=1.0):
         at = T0 + dt.timedelta(hours=event_hours)
         return event_row(int(at.timestamp()) * 1_000_000, "20201201", "purchase", "d", None, None, value, [1],
@@ -75,14 +76,14 @@ def test_hourly_stream_counts_purchases_despite_a_fast_clock(spark, workdir):
                [purchase(1, 51), purchase(49, 50)], [purchase(400, 500)]]
     glob = _arrivals(spark, f"{workdir}/in", batches)
     for _ in range(2):  # a restart with nothing new adds nothing
-        jobs.start_hourly_stream(jobs.read_event_stream(spark, glob, 1), f"{workdir}/out",
+        jobs.start_hourly_stream(jobs.read_event_stream(spark, glob, 1), jobs.hourly_table(warehouse),
                                  f"{workdir}/ckpt").awaitTermination()
     rows = {(r.window_start - T0.replace(tzinfo=None)) // dt.timedelta(hours=1): (r.purchases, r.value_usd)
-            for r in jobs.read_closed_hours(spark, f"{workdir}/out").collect()}
+            for r in jobs.read_closed_hours(spark, jobs.hourly_table(warehouse)).collect()}
     assert rows == {0: (3, 2.0), 1: (1, 1.0), 49: (1, 1.0), 100: (1, 1.0)}
 
 
-def test_session_stream_with_late_rows_equals_batch(spark, workdir):
+def test_session_stream_with_late_rows_equals_batch(spark, workdir, warehouse):
     gap = 1_800_000_000
     base = 10**15
     # made-up device activity; the third batch fills the gap between two earlier sessions
@@ -91,9 +92,9 @@ def test_session_stream_with_late_rows_equals_batch(spark, workdir):
           event_row(base, "20240101", "page_view", "d2", None, None, None, None)]
     b3 = [event_row(base + k * gap, "20240101", "page_view", "d1", None, None, None, None) for k in range(2, 10)]
     glob = _arrivals(spark, f"{workdir}/in", [b1, b2, b3])
-    jobs.start_session_stream(jobs.read_event_stream(spark, glob, 1), f"{workdir}/s",
+    jobs.start_session_stream(jobs.read_event_stream(spark, glob, 1), jobs.session_table(warehouse),
                               f"{workdir}/ckpt").awaitTermination()
-    got = _sorted(jobs.read_sessions(spark, f"{workdir}/s"))
+    got = _sorted(jobs.read_sessions(spark, jobs.session_table(warehouse)))
     expected = _sorted(inactivity_sessions(spark.read.schema(schemas.RAW_EVENT).parquet(glob)))
     assert got == expected and len(got) == 2
 
