@@ -16,7 +16,8 @@ from shoplens.operators import quality
 from shoplens.operators.report import monthly_report, ordered_in_one_partition, ordered_report
 from shoplens.plans import inputs
 from shoplens.plans.refresh import check, rebuild_report, stored_report
-from shoplens.sinks import export, loads
+from shoplens.sinks import export, loads, repair, tables
+from shoplens.sinks.tables import StoredTable
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,27 @@ def assertion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                check(monthly_report(facts), quality.REPORT_RULES, wh.report_violations).items()]
     return spark.createDataFrame([(layer, rule, n, n == 0) for layer, rule, n in counts],
                                  "layer string, rule string, violations bigint, passed boolean")
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse from nothing and describe its two tables as a SQL user finds them.
+
+    Rows that break a rule stay in the tables; they are stored as assertion results too.
+    """
+    wh = inputs.new_warehouse(spark, "warehouse_build")
+    repair.load_all(spark, inputs.events(spark, data_dir, schemas.FACT_SOURCE), wh, "build")
+    check(loads.stored_facts(spark, wh.facts), quality.FACT_RULES, wh.fact_violations)
+    check(stored_report(spark, wh), quality.REPORT_RULES, wh.report_violations)
+    return described(spark, wh.facts).unionByName(described(spark, wh.report))
+
+
+def described(spark: SparkSession, table: StoredTable) -> DataFrame:
+    """One row per declared column of a stored table: its place, type, rows and filled values."""
+    about = tables.notes(spark, table)
+    required = about["required"].split(",")
+    columns = [(i + 1, c.name, c.dataType) for i, c in enumerate(spark.catalog.listColumns(table.name))]
+    counted = spark.table(table.name).agg(F.count(F.lit(1)).alias("rows"), *[F.count(f"`{name}`").alias(f"n{i}") for i, name, _ in columns])
+    each = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(name).alias("column_name"), F.lit(kind).alias("column_type"),
+                              F.lit(name in required).alias("required"), F.col("rows").alias("table_rows"),
+                              F.col(f"n{i}").alias("filled_values")) for i, name, kind in columns])
+    return counted.select(F.lit(about["layer"]).alias("layer"), F.inline(each))

@@ -37,6 +37,7 @@ class StoredTable:
     comment: str = ""
     column_comments: dict = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
+    carried: tuple[str, ...] = ()  # notes that later loads keep unless they set them anew
 
 
 class Version(NamedTuple):
@@ -83,6 +84,12 @@ def read_version(spark: SparkSession, table: StoredTable, version: Version) -> D
     return spark.table(_name(table, version.id)).select(*table.schema.names)
 
 
+def with_files(spark: SparkSession, table: StoredTable) -> DataFrame:
+    """Partition value, file_path and file_size of every stored row."""
+    stored = spark.table(_name(table, notes(spark, table)["version"]))
+    return stored.select(table.partition_by, "_metadata.file_path", "_metadata.file_size")
+
+
 def _previous(spark: SparkSession, table: StoredTable, version: str) -> str:
     return spark.sql(f"SHOW TBLPROPERTIES {_name(table, version)} ('previous')").first()["value"]
 
@@ -153,9 +160,10 @@ def write_version(rows: DataFrame, table: StoredTable, append: bool = False,
 
 def publish(spark: SparkSession, table: StoredTable, version: Version, **noted: str) -> None:
     """Point the table's name to a written version (step 2), with notes that are published in the same instant."""
-    if notes(spark, table).get("version", "") != version.previous:
+    before = notes(spark, table)
+    if before.get("version", "") != version.previous:
         raise RuntimeError(f"another load changed {table.name} at the same time")
-    _point(spark, table, version.id, noted)
+    _point(spark, table, version.id, {k: before[k] for k in table.carried if k in before} | noted)
 
 
 def _point(spark: SparkSession, table: StoredTable, version: str, noted: dict) -> None:
@@ -183,7 +191,7 @@ def take_back(spark: SparkSession, table: StoredTable, **noted: str) -> bool:
         return False
     previous = _previous(spark, table, now["version"])
     if previous:
-        _point(spark, table, previous, {})
+        _point(spark, table, previous, {k: now[k] for k in table.carried if k in now})
     else:
         store(spark.createDataFrame([], table.schema), table, retire=lambda value: True)
     return True

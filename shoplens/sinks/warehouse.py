@@ -11,6 +11,7 @@ from shoplens import schemas
 from shoplens.sinks import tables
 from shoplens.sinks.tables import StoredTable
 
+SHARD_LOG = "shard_log"  # note of the facts: the version of the log that was written with them
 LAYERS = {
     "silver": "Purchase facts, checked on every load",
     "gold": "Reports built from the purchase facts",
@@ -38,7 +39,8 @@ class Warehouse:
         return self.table(
             "silver", "purchase_traffic_source_medium", schemas.FACT, "event_date", ("traffic_source_medium",),
             comment="Purchase events with the traffic medium, one row per purchase event", column_comments=schemas.FACT_COMMENTS,
-            properties={"layer": "silver", "grain": "purchase_event", "refresh": "daily", "required": ",".join(schemas.FACT_REQUIRED)})
+            properties={"layer": "silver", "grain": "purchase_event", "refresh": "daily", "required": ",".join(schemas.FACT_REQUIRED)},
+            carried=(SHARD_LOG,))
 
     @property
     def report(self) -> StoredTable:
@@ -47,6 +49,11 @@ class Warehouse:
             comment="Monthly purchase KPIs per traffic medium", column_comments=schemas.REPORT_COMMENTS,
             properties={"layer": "gold", "grain": "month_medium", "refresh": "daily", "required": ",".join(schemas.REPORT_REQUIRED)})
 
+    @property
+    def shard_log(self) -> StoredTable:
+        columns = "shard string, event_date date, shard_state string, facts_before long, facts_after long, source_rows long, latest_arrival timestamp"
+        return self.table("silver", "shard_log", T.StructType.fromDDL(columns), comment="What each repair load found per shard")
+
     @property
     def fact_violations(self) -> StoredTable:
         return self.table("assertions", "fact_violations", _broken(schemas.FACT), comment="Facts that break a rule, once per rule")
