@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-KNOWN_STRETCHES = 1_000_000  # a worker forgets its stretches beyond this many and starts anew
+KNOWN_STRETCHES = 200_000  # a worker forgets its stretches, and the neighbours it knows, beyond this many
 KEPT_LENGTH = 64  # longer stretches seldom come again and aren't kept
 IDS = "doc_id long, ids array<int>"
 
