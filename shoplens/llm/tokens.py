@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from shoplens.llm.textbytes import prefix_hashes, span_hashes, spread, text_slic
 
 END_OF_DOCUMENT = 2
 KNOWN_PIECES = 3_000_000  # a worker forgets its pieces beyond this many and starts anew
+LONG_PIECE = 200  # bytes; regular texts from about 500 bytes on can share a sum hash, so these are told apart by BLAKE2
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32, 28, 29, 30, 31]] = True
@@ -63,7 +65,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = True  # "<|endoftext|>" inside a text is text, not an end
         self.forget()
 
     @classmethod
@@ -97,12 +99,13 @@ class Encoder:
         """(ids of all texts, each text's first place in them)."""
         starts = safe_cuts(data, offsets)
         ends = np.append(starts[1:], len(data))
-        keys, example, place = np.unique(span_hashes(prefix_hashes(data), starts, ends),
-                                         return_index=True, return_inverse=True)
+        raw, hashes = data.tobytes(), span_hashes(prefix_hashes(data), starts, ends)
+        for i in np.flatnonzero(ends - starts > LONG_PIECE).tolist():
+            hashes[i] = int.from_bytes(blake2b(raw[starts[i]:ends[i]], digest_size=8).digest(), "little")
+        keys, example, place = np.unique(hashes, return_index=True, return_inverse=True)
         where, known = self.find(keys)
         if not known.all():
             new = np.flatnonzero(~known)
-            raw = data.tobytes()
             pieces = [raw[a:b].decode("utf-8", "replace")
                       for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())]
             before = len(self.keys)
