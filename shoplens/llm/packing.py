@@ -5,17 +5,17 @@ sweep over the sizes, largest first, gives each size class the smallest gaps tha
 many at once as both sides have; ranks inside a class settle which piece goes to which sequence;
 gaps are updated and the sweep goes on. Pieces of one size are interchangeable, so the sweep needs
 only the number of pieces of each size: a table of at most `length` rows, whatever the data size.
-Its outcome, ranges of ranks, is then joined to the pieces in one distributed pass.
+Its outcome, ranges of ranks, is then joined to the pieces, whose ids move once.
 """
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +23,12 @@ from shoplens.llm.storage import slots, stored
 from shoplens.llm.tokens import token_batches
 
 LENGTH = 1024
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "row long, doc_id long, piece int, start long, length long, ids array<int>"
 PLAN = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, most: int) -> Iterator[pa.RecordBatch]:
+    row = TaskContext.get().partitionId() << 33
     for batch in batches:
         keys = batch.column(0)
         for first, ids, bounds in token_batches(batch.column(1), tokenizer):
@@ -35,14 +36,16 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, most: int) -> Ite
             counts = -(-sizes // most)
             owner = np.repeat(np.arange(len(sizes)), counts)
             piece = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-            start = piece * most
-            length = np.minimum(sizes[owner] - start, most)
-            at, raw = bounds[owner] + start, ids.astype("<u4")
+            # all pieces but the first are full
+            end = sizes[owner] - (counts[owner] - 1 - piece) * most
+            start = np.maximum(end - most, 0)
+            edges = pa.array(np.append(bounds[owner] + start, len(ids)), pa.int32())
             yield pa.record_batch({
+                "row": pa.array(row + np.arange(len(owner)), pa.int64()),
                 "doc_id": keys.take(pa.array(owner + first)), "piece": pa.array(piece, pa.int32()),
-                "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
-                "ids_crc32": pa.array([zlib.crc32(raw[a:b]) for a, b in zip(at.tolist(), (at + length).tolist())],
-                                      pa.int64())})
+                "start": pa.array(start, pa.int64()), "length": pa.array(end - start, pa.int64()),
+                "ids": pa.ListArray.from_arrays(edges, pa.array(ids, pa.int32()))})
+            row += len(owner)
 
 
 def best_fit_plan(counts: dict[int, int], most: int) -> list[tuple[int, int, int, int, int]]:
@@ -85,18 +88,18 @@ def best_fit_plan(counts: dict[int, int], most: int) -> list[tuple[int, int, int
 def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """Place every document's token ids (null text: only the end id) into sequences.
 
-    Documents longer than a sequence are cut into full pieces and a rest. Returns one row per piece:
-    doc_id, piece, start, length, ids_crc32, sequence_id, offset. Repeated or null doc_ids are packed
-    like any other; an empty table gives no rows; other columns are ignored.
+    Documents longer than a sequence are cut into full pieces, after a shorter first one if they don't divide
+    evenly. Returns one row per piece: doc_id, piece, start, length, ids, sequence_id, offset. Repeated or null
+    doc_ids are packed like any other; an empty table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
     pieces = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         lambda batches: _pieces(batches, tokenizer, length), PIECES), "packing")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = spark.createDataFrame(best_fit_plan(counts, length), PLAN)
-    ranked = slots(pieces.withColumn("_row", F.struct("doc_id", "piece")), "length", "_row")
+    ranked = slots(pieces.select("row", "length"), "length", "row")
     # the plan has at most a few rows for each pair of sizes, so its size doesn't follow the data
-    return (ranked.join(F.broadcast(plan.withColumnRenamed("length", "_length")),
-                        (F.col("length") == F.col("_length")) & F.col("slot").between(F.col("first_rank"), F.col("last_rank")))
-            .select("doc_id", "piece", "start", "length", "ids_crc32",
-                    (F.col("first_sequence") + F.col("slot") - F.col("first_rank")).alias("sequence_id"), "offset"))
+    placed = (ranked.join(F.broadcast(plan.withColumnRenamed("length", "_length")),
+                          (F.col("length") == F.col("_length")) & F.col("slot").between(F.col("first_rank"), F.col("last_rank")))
+              .select("row", (F.col("first_sequence") + F.col("slot") - F.col("first_rank")).alias("sequence_id"), "offset"))
+    return pieces.join(placed, "row").drop("row")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,16 @@ def compressed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file())
+    """All documents packed into sequences of 1024 tokens, with a checksum for the ids of each piece."""
+    packed = packing.pack(table(spark, data_dir, "documents"), tokenizer_file())
+    return packed.select("doc_id", "piece", "start", "length", F.arrow_udf(ids_crc32, "long")("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
+
+
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """crc32 of each list of ids, as little-endian numbers of four bytes."""
+    values, edges = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_pylist()
+    return pa.array([crc32(values[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
