@@ -3,7 +3,8 @@
 Every element gets a density: characters per tag, lowered by the share that stands in links. The
 densities of an element's children are added up, and the subtree with the highest sum holds the article
 (Sun, Song and Liao, "DOM Based Content Extraction via Text Density", 2011). The lowest density on the path
-from there to the body is the threshold that other subtrees must reach to belong to the article too.
+from there to the body is the threshold that other subtrees must reach to belong to the article too; paragraphs,
+lists and other prose right beside the article belong to it whatever their density.
 Elements that stand beside the article, by tag or by what their class says, are left out beforehand,
 unless they hold the page's only article or most of its text, as a form or layout around a whole page does.
 """
@@ -35,19 +36,27 @@ _BESIDE = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|
            r"comments?|disqus|replies|respond|sidebar|side|widget|menu|navbar|nav|navigation|breadcrumbs?|footer|masthead|"
            r"share|sharing|social|related|recommended|pagination|login|search|complementary|contentinfo)")
 _PLACE = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|article|posts|articles|stories|news|list|links?|items?|"
-          r"box|block|bar|buttons?|icons?|body|area|section|form|wrapper|container|inner|content|signup|slot|unit|text|\d+)")
+          r"box|block|bar|buttons?|icons?|body|area|section|form|wrapper|container|inner|content|signup|slot|unit|text|"
+          r"readers?|users?|visitors?|threads?|google|\d+)")
 BESIDE = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_BESIDE}(?:[_-]+(?:{_BESIDE}|{_PLACE}))*(?!\S)", re.I)
+# a part that is enough to tell comments and adverts, unless another part makes the name a state: has-comments, ad-free
+_STATE = r"(?:has|no|with|without|show|free|enabled|disabled|open|closed|ready)"
+REMARKS = re.compile(rf"(?<!\S)(?!(?:\S*[_-])?{_STATE}(?:[_-]|(?!\S)))(?:\S*[_-])?(?:comments?|commentlist|disqus|ads?|adsense|adsbygoogle|"
+                     r"advert\w*|sponsored)(?:[_-]\S*)?(?!\S)", re.I)
 MOST_TEXT = 0.75  # share of the page's text outside links
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
+# a quote opens a value only after an equals sign, so <a href=/it's> ends where it seems to
+_ATTRIBUTES = r"""(?:=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^\s"'>][^\s>]*)?|[^>=])*+"""
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)", re.S)
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "skip", "beside", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "skip", "beside", "remarks", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: "Node | None", skip: bool, beside: bool = False):
-        self.tag, self.parent, self.skip, self.beside, self.children = tag, parent, skip, beside, []
+    def __init__(self, tag: str, parent: "Node | None", skip: bool, beside: bool = False, remarks: bool = False):
+        self.tag, self.parent, self.skip, self.beside, self.remarks, self.children = tag, parent, skip, beside, remarks, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -88,7 +97,7 @@ def parse(html: str) -> Node:
         attributes = tag[3]
         label = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if attributes else ""
         child = Node(name, node, name in NO_TEXT or bool(attributes and HIDDEN.search(attributes)),
-                     name in FURNITURE or bool(label and BESIDE.search(label)))
+                     name in FURNITURE or bool(label and BESIDE.search(label)), bool(label and REMARKS.search(label)))
         node.children.append(child)
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(html, at)
@@ -102,7 +111,7 @@ def parse(html: str) -> Node:
 def _leave_out_beside(root: Node) -> None:
     """Skip what stands beside the article, but nothing that the article itself is in."""
     nodes = _in_order(root)
-    if not any(n.beside for n in nodes):
+    if not any(n.beside or n.remarks for n in nodes):
         return
     inside, holds, apart = {}, {}, {id(root): False}  # characters outside links, an article, below something beside
     for node in nodes[1:]:
@@ -115,7 +124,8 @@ def _leave_out_beside(root: Node) -> None:
         inside[id(node)] = 0 if node.tag == "a" else own + sum(inside[id(c)] for c in below)
         holds[id(node)] = is_article(node) or any(holds[id(c)] for c in below)
     for node in nodes:
-        if node.beside and (stands_free or not holds[id(node)] and inside[id(node)] <= MOST_TEXT * inside[id(root)]):
+        small = not holds[id(node)] and inside[id(node)] <= MOST_TEXT * inside[id(root)]
+        if node.beside and (stands_free or small) or node.remarks and small:
             node.skip = True
 
 
@@ -166,8 +176,14 @@ def article(root: Node) -> list[Node]:
         return [whole]
     threshold = min(n.density for n in path)
     above = set(map(id, path))
+
+    def belongs(node: Node) -> bool:
+        """Dense enough, or prose in an element that is mostly article: short paragraphs and lists aren't dense."""
+        return node.density >= threshold or (
+            node.tag in PROSE and 2 * node.link_chars <= node.chars and 2 * best.chars >= node.parent.chars)
+
     return [n for n in nodes if n is best or n.parent is not None and id(n.parent) in above - {id(best)}
-            and id(n) not in above and n.density >= threshold]
+            and id(n) not in above and belongs(n)]
 
 
 def blocks(nodes: list[Node]) -> list[str]:
@@ -219,7 +235,11 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars of every page. Repeated pages are kept; other columns are ignored."""
+    """page_id, url, text and n_chars of every page.
+
+    A null or empty html gives an empty text. Repeated pages are kept, pages of any length are read whole, other
+    columns are ignored, and an empty table gives no rows.
+    """
     kinds = dict(pages.dtypes)
     return pages.select("page_id", "url", "html").mapInArrow(
         _texts, f"page_id {kinds['page_id']}, url string, text string, n_chars long")
