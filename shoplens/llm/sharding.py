@@ -23,10 +23,8 @@ SHARDS = 40
 TOLERANCE = 0.001  # of a shard's bytes
 ROUND_BITS = 8
 ROW_BYTES = 16  # counted for each document besides its text
-WAYS = 16  # tasks that may share the writing of a shard
-
-
-
+COPIES_SHARE = 0.02  # copies of a text with less than this share of a shard's bytes are never parted
+TASK_BYTES = 16 << 20  # about what one task sorts and writes of a shard
 
 
 def _signed(key: int) -> int:
@@ -44,12 +42,12 @@ def _in_ranges(bits: int, ranges: list[int]) -> Column:
                         for r in ranges])
 
 
-def boundaries(sized: DataFrame, shards: int, tolerance: float = TOLERANCE) -> list[int]:
+def boundaries(sized: DataFrame, total: int, whole: float, shards: int, tolerance: float = TOLERANCE) -> list[int]:
     """Ascending keys, of 128 bits, at which a new shard begins.
 
-    `sized` has text_key, doc_key (the first and last 64 bits of the key) and size, and is stored.
+    `sized` has text_key, doc_key (the first and last 64 bits of the key) and size, `total` in all, and is stored.
+    No boundary parts copies of a text that have up to `whole` bytes together.
     """
-    total = sized.agg(F.sum("size")).first()[0] or 0
     allowed = tolerance * total / shards
     wanted = {total * i // shards: 0 for i in range(1, shards)}  # bytes below a boundary -> range it lies in
     before, out = {0: 0}, []  # bytes before each range
@@ -76,7 +74,7 @@ def boundaries(sized: DataFrame, shards: int, tolerance: float = TOLERANCE) -> l
                 del wanted[target]
                 continue
             nearest = p if target - low <= low + size - target else p + 1
-            if min(target - low, low + size - target) <= allowed or n == 1 or bits == 128:
+            if min(target - low, low + size - target) <= allowed or bits == 64 and size <= whole or n == 1 or bits == 128:
                 out.append(nearest << (128 - bits))
                 del wanted[target]
             else:
@@ -96,23 +94,28 @@ def _ordered(key: int) -> int:
 def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
     """Write the documents as one folder of files for each shard, and continue from these files.
 
-    Per row: all columns of `docs`, size, shard (0 to shards - 1) and slot, gapless from 0 in its shard.
-    A document's size is the UTF-8 bytes of its text and ROW_BYTES more; a null text has no bytes. Copies
-    of a text share a shard unless a boundary has to fall among them. Repeated rows are placed like any
-    other; an empty table gives no rows. `docs` is read more than once and must be stored.
+    Per row: all columns of `docs`, size, shard (0 to shards - 1) and slot, gapless from 0 in its shard. These three
+    take the place of columns with the same names. A document's size is the UTF-8 bytes of its text and ROW_BYTES
+    more; a null text has no bytes. Copies of a text share a shard unless they are more than the largest document and
+    COPIES_SHARE of a shard, and a boundary has to fall among them. Repeated rows are placed like any other; an empty table gives no rows. `docs` is
+    read more than once and must be stored.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = (docs.withColumn("size", (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long"))
-             .withColumn("text_key", F.xxhash64(text)).withColumn("doc_key", F.xxhash64("doc_id")))
-    ends = boundaries(stored(keyed.select("size", "text_key", "doc_key"), "document-sizes"), shards, tolerance)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
+    keyed = docs.select(F.struct(*kept).alias("row"), (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"),
+                        F.xxhash64(text).alias("text_key"), F.xxhash64("doc_id").alias("doc_key"))
+    sized = stored(keyed.select("size", "text_key", "doc_key"), "document-sizes")
+    total, largest = (x or 0 for x in sized.agg(F.sum("size"), F.max("size")).first())
+    # whole documents can't be dealt more evenly than to the largest one, so neither need copies be
+    ends = boundaries(sized, total, max(largest, COPIES_SHARE * total / shards), shards, tolerance)
     # the number of boundaries not above a row: one comparison each, for a fixed number of shards
     flipped = F.lit(-(1 << 63))
     row = F.struct(F.col("text_key").bitwiseXOR(flipped).alias("a"), F.col("doc_key").bitwiseXOR(flipped).alias("b"))
     inner = [F.struct(F.lit(_ordered(e >> 64)).alias("a"), F.lit(_ordered(e & ((1 << 64) - 1))).alias("b"))
              for e in ends if e < 1 << 128]
     shard = F.size(F.filter(F.array(*inner), lambda e: e <= row)) if inner else F.lit(0)
-    placed = (slots(keyed.withColumn("shard", shard.cast("int")), "shard", "doc_key", WAYS)
-              .select(*docs.columns, "size", F.col("slot").cast("long").alias("slot"), "shard"))
+    placed = (slots(keyed.withColumn("shard", shard.cast("int")), "shard", "doc_key", -(-total // (shards * TASK_BYTES)) or 1)
+              .select("row.*", "size", F.col("slot").cast("long").alias("slot"), "shard"))
     path = new_workspace(docs.sparkSession, "shards")
     placed.write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
