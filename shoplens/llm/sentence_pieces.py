@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-KNOWN_STRETCHES = 200_000  # a worker forgets its stretches, and the neighbours it knows, beyond this many
+KNOWN_STRETCHES = 200_000  # beyond this many, a worker forgets those that weren't seen since it last forgot any
+KNOWN_NEIGHBOURS = 300_000  # a worker forgets its neighbours beyond this many and starts anew
 KEPT_LENGTH = 64  # longer stretches seldom come again and aren't kept
 IDS = "doc_id long, ids array<int>"
 
@@ -71,6 +72,7 @@ class PieceModel(dict):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
+        self.earlier: dict[str, bytes] = {}  # stretches seen before those in the model itself
         self.library = library = SentencePieceProcessor(model_file=path)
         kinds = [(i, library.id_to_piece(i)) for i in range(len(library))]
         self.bytes = [i for i, _ in kinds if library.is_byte(i)]
@@ -135,6 +137,9 @@ class PieceModel(dict):
         return taken
 
     def __missing__(self, stretch: str) -> bytes:
+        if stretch in self.earlier:
+            raw = self[stretch] = self.earlier[stretch]
+            return raw
         parts = self.parts.findall(stretch)
         if len(parts) > 1:
             raw = b"".join(map(self.__getitem__, parts))
@@ -150,8 +155,9 @@ class PieceModel(dict):
 
     def trim(self) -> None:
         if len(self) > KNOWN_STRETCHES:
+            self.earlier = dict(self)
             self.clear()
-        if len(self.fits) > KNOWN_STRETCHES:
+        if len(self.fits) > KNOWN_NEIGHBOURS:
             self.fits.clear()
 
     def decode(self, ids: list[int]) -> str:

@@ -71,6 +71,16 @@ def test_long_runs_are_encoded_in_time(model):
         assert memoryview(own.encode(text)).cast("i").tolist() == own.library.encode(text)
 
 
+def test_forgetting_changes_no_ids(model, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "KNOWN_STRETCHES", 3)
+    monkeypatch.setattr(sentence_pieces, "KNOWN_NEIGHBOURS", 3)
+    own = sentence_pieces.PieceModel(model)
+    for text in ("one two three four five", "four five six", "one two", "six seven one", "one two three four five"):
+        assert memoryview(own.encode(text)).cast("i").tolist() == own.library.encode(text)
+        own.trim()
+        assert len(own) <= 3 and len(own.fits) <= 3
+
+
 def test_piece_tables_keep_all_rows(spark, texts, model):
     library = sentence_pieces.PieceModel.of(model).library
     rows = sentence_pieces.decode(sentence_pieces.encode(texts[1], model), model).collect()
