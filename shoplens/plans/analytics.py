@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import (
-    activity, approx, audits, buyers, graph, items, lookback, modeling, sessions, users as users_ops,
+    activity, approx, audits, buyers, graph, items, lookback, modeling, recommend, sessions, users as users_ops,
 )
 from shoplens.operators.facts import purchase_facts
 from shoplens.plans import inputs
@@ -198,3 +199,10 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifetime_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
     return modeling.lifetime_value_forecast(ev, inputs.users(spark, data_dir), purchase_facts(ev))
+
+
+def item_recommendations(spark: SparkSession, data_dir: str, before: str = "20240201") -> DataFrame:
+    """Ten items for each device, learned from the shards dated before a day."""
+    inputs.ensure_checkpoint_dir(spark)
+    touched = recommend.touched_items(_events(spark, data_dir).where(F.col("event_date") < before)).checkpoint()
+    return recommend.recommend_items(touched, inputs.catalog(spark, data_dir))
