@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import SparkSession
 
 
@@ -14,14 +12,13 @@ def _classes(spark: SparkSession):
     jvm = spark.sparkContext._jvm
     key = id(jvm)
     if key not in _CLASSES:
-        _CLASSES[key] = (jvm.org.apache.hadoop.fs.Path, jvm.java.io.BufferedReader,
-                         jvm.java.io.InputStreamReader, spark.sparkContext._jsc.hadoopConfiguration())
+        _CLASSES[key] = (jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration())
     return _CLASSES[key]
 
 
 class FileSystem:
     def __init__(self, spark: SparkSession, root: str):
-        self._path_cls, self._reader_cls, self._stream_reader_cls, self._conf = _classes(spark)
+        self._path_cls, self._conf = _classes(spark)
         self.root = root.rstrip("/")
         self._fs = self.path(self.root).getFileSystem(self._conf)
 
@@ -46,36 +43,6 @@ class FileSystem:
         if not self._fs.rename(self.path(src), self.path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
-    def write_text(self, p: str, text: str) -> None:
-        """Write a small file atomically: write a hidden temporary file, then rename it."""
-        tmp = p.rsplit("/", 1)
-        tmp_path = f"{tmp[0]}/.{tmp[1]}.tmp"
-        out = self._fs.create(self.path(tmp_path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        self.rename(tmp_path, p)
-
-    def read_text(self, p: str) -> str:
-        stream = self._fs.open(self.path(p))
-        try:
-            reader = self._reader_cls(self._stream_reader_cls(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
-    def write_json(self, p: str, obj) -> None:
-        self.write_text(p, json.dumps(obj, sort_keys=True))
-
-    def read_json(self, p: str):
-        return json.loads(self.read_text(p))
-
     def delete_own(self, p: str) -> None:
         """Delete a path this process created during the current run (staging only)."""
         self._fs.delete(self.path(p), True)

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.sources import preview, read_events, read_table, shard_paths
+from shoplens.sources import preview, read_events, shard_paths
+from shoplens.sinks import tables
 from tests.fixtures import HAND, events_df
 
 
@@ -31,12 +32,13 @@ def test_range_lists_only_the_shards_inside_it(spark, workdir):
     assert files and all("events_20201130" not in f for f in files)
 
 
-def test_extra_fields_are_ignored_and_missing_table_reads_empty(spark, workdir):
+def test_extra_fields_are_ignored_and_missing_table_reads_empty(spark, workdir, warehouse):
     root = f"{workdir}/wide"
     events_df(spark).withColumn("extra", F.lit(1)).write.parquet(root)
     df = read_events(spark, root, schemas.FACT_SOURCE)
     assert df.columns == schemas.FACT_SOURCE.names and df.count() == len(HAND)
-    assert read_table(spark, f"{workdir}/absent", schemas.FACT).count() == 0
+    absent = tables.read(spark, warehouse.facts)
+    assert absent.count() == 0 and absent.columns == schemas.FACT.names
 
 
 def test_preview_returns_five_source_rows(spark):
