@@ -109,6 +109,11 @@ def param_value(params="event_params", key: str = SESSION_KEY, field: str = "int
     ).otherwise(value)
 
 
+def page_location(params: str = "event_params") -> Column:
+    """Address of the page an event happened on: the first entry counts if a row has several."""
+    return F.get(F.col(f"{params}.value.string_value"), F.array_position(F.col(f"{params}.key"), "page_location").cast("int") - 1)
+
+
 def value_type(field: str) -> str:
     return {"string_value": "string", "int_value": "bigint"}.get(field, "double")
 

@@ -6,7 +6,7 @@ lookups run per row without any exchange. Both filters reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens import schemas
@@ -61,6 +61,12 @@ def purchase_facts(events: DataFrame, event_name: str = PURCHASE,
     return flatten(kept_purchases(events, event_name, marker), fact_columns(session_key))
 
 
+def event_key(events: DataFrame) -> Column:
+    """A 256-bit key of all columns but the arrival time, nested values and nulls included: equal for copies only."""
+    identity = [c for c in events.columns if c != "ingested_at"]
+    return F.unhex(F.sha2(F.to_json(F.struct(*identity), {"ignoreNullFields": "false"}), 256))
+
+
 def dedup_purchase_facts(events: DataFrame, event_name: str = PURCHASE,
                          marker: str = DELETED_MARKER) -> DataFrame:
     """Purchase facts with re-delivered copies of a source row counted once.

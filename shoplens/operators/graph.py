@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import SESSION_KEY, param_value
+from shoplens.functions.columns import page_location
 from shoplens.operators.components import cut, star_components
 from shoplens.operators.sequence import HOUR_MICROS, with_previous
 
@@ -48,11 +49,9 @@ def page_transitions(events: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
     so a session with a huge number of views is still spread over its time buckets.
     Returns (src, dst, weight) where dst is NULL for a page that is only a node.
     """
-    page = F.get(F.col("event_params.value.string_value"),
-                 F.array_position(F.col("event_params.key"), "page_location").cast("int") - 1)
     views = (events.where(F.col("event_name") == "page_view")
              .select("user_pseudo_id", param_value("event_params", SESSION_KEY).alias("sid"),
-                     F.col("event_timestamp").alias("ts"), page.alias("page"))
+                     F.col("event_timestamp").alias("ts"), page_location().alias("page"))
              .where(F.col("user_pseudo_id").isNotNull() & F.col("sid").isNotNull()
                     & F.col("ts").isNotNull() & F.col("page").isNotNull()))
     prev = with_previous(views, ["user_pseudo_id", "sid"], ["ts", "page"], ["page"],

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import SESSION_KEY, exact_money_sum, medium_group, month_start, param_value, shard_date
-from shoplens.operators.facts import PURCHASE
+from shoplens.functions import DEFAULT_LABEL, SESSION_KEY, exact_money_sum, medium_group, month_start, param_value, shard_date
+from shoplens.functions.columns import page_location
+from shoplens.operators.breakdowns import money_parts, money_total
+from shoplens.operators.facts import PURCHASE, event_key
 from shoplens.operators.sequence import HOUR_MICROS
 
 GAP_MICROS = 1_800_000_000  # 30 minutes of inactivity end a session
@@ -105,3 +107,32 @@ def checkout_funnel_by_medium(events: DataFrame, steps: list[str] = FUNNEL) -> D
     return per_session.groupBy("traffic_source_medium").agg(
         F.count(F.lit(1)).alias("sessions"),
         *[F.count(f"t{i}").alias(f"step{i + 1}_{name}") for i, name in enumerate(steps)])
+
+
+BOUNCE_MICROS = 10_000_000  # a visit of one page and at most this long is a bounce
+
+
+def landing_page_performance(events: DataFrame, bounce_micros: int = BOUNCE_MICROS) -> DataFrame:
+    """Sessions, bounces, purchasing sessions and value per page on which sessions begin.
+
+    Only views and purchases are told apart by their event key, so that re-delivered copies count once; all other
+    rows of a session become one row before the first shuffle.
+    """
+    keys = ["user_pseudo_id", SESSION_KEY]
+    name, page = F.col("event_name"), F.regexp_extract(page_location(), "^[^?#]*", 0)
+    counted = name.isin("page_view", PURCHASE)
+    rows = with_session(events.withColumn("event", F.when(counted, event_key(events)))).select(
+        *keys, "event", F.when(counted, name).alias("kind"), F.col("event_timestamp").alias("ts"),
+        F.when(name == "page_view", page).alias("page"), F.when(name == PURCHASE, F.col("event_value_in_usd")).alias("value"))
+    once = rows.groupBy(*keys, "kind", "event").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.first("page").alias("page"), F.first("value").alias("value"))
+    entry = F.min(F.when(F.col("page").isNotNull(), F.struct(F.col("first").isNull(), "first", "page")))["page"]
+    per_session = once.groupBy(*keys).agg(
+        F.coalesce(entry, F.lit(DEFAULT_LABEL)).alias("landing_page"), F.count_if(F.col("kind") == "page_view").alias("views"),
+        F.count_if(F.col("kind") == PURCHASE).alias("bought"),
+        F.coalesce(F.max("last") - F.min("first"), F.lit(0)).alias("span"), *money_parts("value"))
+    bounced = (F.col("views") < 2) & (F.col("bought") == 0) & (F.col("span") <= bounce_micros)
+    return per_session.groupBy("landing_page").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(bounced).alias("bounces"),
+        (F.count_if(bounced) / F.count(F.lit(1))).alias("bounce_rate"), F.count_if(F.col("bought") > 0).alias("purchase_sessions"),
+        money_total(F.sum("finite"), F.sum("not_finite")).alias("value_usd"))

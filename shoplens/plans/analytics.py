@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import (
-    activity, approx, audits, buyers, graph, items, lookback, modeling, recommend, sessions, users as users_ops,
+    activity, approx, audits, baskets, breakdowns, buyers, graph, items, lookback, modeling, persons, recommend, sessions,
+    users as users_ops,
 )
 from shoplens.operators.facts import purchase_facts
 from shoplens.plans import inputs
@@ -134,6 +135,31 @@ def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.rolling_active_devices(_events(spark, data_dir))
 
 
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return persons.customer_profiles(_events(spark, data_dir), inputs.users(spark, data_dir))
+
+
+# breakdowns
+def purchase_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.purchase_cube(_events(spark, data_dir))
+
+
+def shareable_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.shareable_purchases(_events(spark, data_dir))
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.report_history(_events(spark, data_dir))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.items_bought_together(_events(spark, data_dir))
+
+
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.landing_page_performance(_events(spark, data_dir))
+
+
 # user snapshots
 def user_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshots into a keyed state table (latest per device); return the state."""

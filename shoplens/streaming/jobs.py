@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens import schemas
 from shoplens.functions import MONEY
 from shoplens.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, PROPERTY_UTC_OFFSET_HOURS
-from shoplens.operators.facts import PURCHASE, enforce_fact_schema, kept_purchases, purchase_facts
+from shoplens.operators.facts import PURCHASE, enforce_fact_schema, event_key, kept_purchases, purchase_facts
 from shoplens.operators.report import monthly_report
 from shoplens.operators.sequence import HOUR_MICROS, number_flags, with_reach
 from shoplens.sinks import tables
@@ -154,10 +154,8 @@ FIRST_ARRIVAL = T.StructType(
 
 
 def with_event_key(events: DataFrame) -> DataFrame:
-    """The output columns and a 256-bit key of all columns but the arrival time, nested values and nulls included."""
-    identity = [c for c in events.columns if c != "ingested_at"]
-    key = F.unhex(F.sha2(F.to_json(F.struct(*identity), {"ignoreNullFields": "false"}), 256))
-    return events.select(key.alias(EVENT_KEY), *DEDUP_OUTPUT)
+    """The output columns and the key that copies of an event share."""
+    return events.select(event_key(events).alias(EVENT_KEY), *DEDUP_OUTPUT)
 
 
 def first_arrivals(keyed: DataFrame) -> DataFrame:
