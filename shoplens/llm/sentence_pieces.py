@@ -90,12 +90,13 @@ class PieceModel(dict):
         self.found.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), p[:1] if len(p) > 1 else "")
                         for p in self.ids}
-        # no piece holds a space after another character, so merging never crosses such a place
-        spaces_lead = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        self.stretches = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if spaces_lead else ".+", re.DOTALL)
-        # nor does it cross the border between a letter and a character that follows letters in no piece
+        # Merging never crosses a place before a space that follows another character, if no piece holds one, nor the
+        # border between a letter and a character that follows letters in no piece. So texts are cut there.
+        space = "" if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids) else SPACE
         after = re.escape("".join(sorted({c for p in self.ids for c in re.findall(f"(?<=[{LETTERS}])[^{LETTERS}]", p)})))
-        self.parts = re.compile(f".+?(?:(?<=[{LETTERS}])(?=[^{LETTERS}{after}])|\\Z)", re.DOTALL)
+        other = f"[^{LETTERS}{space}]*+"
+        bridges = f"(?:[{LETTERS}]++[{after}]{other})*+" if after else ""
+        self.stretches = re.compile(f"(?!\\Z){SPACE}*+{other}{bridges}[{LETTERS}]*+")
         self.surfaces = [b"" if library.is_control(i) else " \u2047 ".encode() if library.is_unknown(i)
                          else p.replace(SPACE, " ").encode() for i, p in kinds]
         self.controls = {i for i, _ in kinds if library.is_control(i)}
@@ -111,14 +112,21 @@ class PieceModel(dict):
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text; a character of no piece stands alone."""
-        if text in self.ids and self.fits["", text]:
-            return [text]
         end, fits = len(text), self.fits
+        taken, left, at = [], "", 0
+        for last, length in self.found.iter_long(text):  # many texts need no step back
+            piece = text[at:last + 1]
+            if len(piece) != length or not fits[left, piece]:
+                break
+            taken.append(piece)
+            left, at = piece, last + 1
+        if at == end:
+            return taken
         longest, failed = [1] * end, bytearray(end + 1)
         for last, length in self.found.iter(text):
             if length > longest[last - length + 1]:
                 longest[last - length + 1] = length
-        taken, left, at, piece = [], "", 0, text[:longest[0]] if text else ""
+        piece = text[at:at + longest[at]]
         while at < end:
             after = at + len(piece)
             if not failed[after] and fits[left, piece]:
@@ -140,12 +148,11 @@ class PieceModel(dict):
         if stretch in self.earlier:
             raw = self[stretch] = self.earlier[stretch]
             return raw
-        parts = self.parts.findall(stretch)
-        if len(parts) > 1:
-            raw = b"".join(map(self.__getitem__, parts))
-        else:
-            raw = b"".join([self.known[piece] if piece in self.known else b"".join([self.known[b] for b in piece.encode()])
-                            for piece in self.pieces(stretch)])
+        pieces = self.pieces(stretch)
+        try:
+            raw = b"".join(map(self.known.__getitem__, pieces))
+        except KeyError:  # characters of no piece are spelled in bytes
+            raw = b"".join([self.known[p] if p in self.known else b"".join([self.known[b] for b in p.encode()]) for p in pieces])
         if len(stretch) <= KEPT_LENGTH:
             self[stretch] = raw
         return raw
