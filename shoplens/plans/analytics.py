@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import (
-    activity, approx, audits, baskets, breakdowns, buyers, graph, items, lookback, modeling, persons, recommend, sessions,
-    users as users_ops,
+    activity, approx, audits, baskets, breakdowns, buyers, forecast, graph, items, lookback, modeling, persons, recommend,
+    sessions, users as users_ops,
 )
 from shoplens.operators.facts import purchase_facts
 from shoplens.plans import inputs
@@ -227,6 +227,12 @@ def lifetime_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.lifetime_value_forecast(ev, inputs.users(spark, data_dir), purchase_facts(ev))
 
 
+def medium_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase value expected in February 2024, beside that of January."""
+    return forecast.medium_value_forecast(_facts(spark, data_dir), dt.date(2024, 2, 1)).withColumnRenamed(
+        "last_month_usd", "january_usd")
+
+
 def item_recommendations(spark: SparkSession, data_dir: str, before: str = "20240201") -> DataFrame:
     """Ten items for each device, learned from the shards dated before a day."""
     inputs.ensure_checkpoint_dir(spark)
