@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shoplens.operators import approx, modeling
@@ -92,6 +93,18 @@ def test_propensity_beats_chance_on_a_held_out_week(spark, data_root):
     assert auc > 0.6
 
 
+def test_propensity_scores_in_a_session_that_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = [(n, "20201210", "page_view", f"u{n}", "organic", n, None, []) for n in range(8)]
+    rows += [(n + 10, "20201220", "purchase", f"u{n}", "organic", n, 5.0, [1]) for n in range(4)]
+    ev = events_df(spark, rows + [(99, "20201231", "page_view", "new", "organic", 99, None, [])])
+    got = {r.user_pseudo_id: r.purchase_probability for r in modeling.purchase_propensity(ev, None, purchase_facts(ev)).collect()}
+    assert set(got) == {f"u{n}" for n in range(8)} | {"new"}
+    assert all(0 <= p <= 1 for p in got.values())
+
+
 def test_value_forecast_is_non_negative_and_one_row_per_device(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     f = analytics.lifetime_value_forecast(spark, d)
