@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import recommend
+from shoplens.plans.inputs import ensure_checkpoint_dir
 
 EVENTS = "user_pseudo_id string, event_timestamp long, event_name string, items array<struct<item_id: string>>"
 
@@ -61,3 +62,28 @@ def test_no_events_give_no_recommendations(spark, catalog):
     none = recommend.touched_items(spark.createDataFrame([], EVENTS))
     assert recommend.recommend_items(none, catalog).count() == 0
     assert recommend.best_sellers(none, catalog).agg(F.max("share")).first()[0] == 0.0
+
+
+def looked_and_bought(spark):
+    ensure_checkpoint_dir(spark)
+    rows = [event(f"d{n}", m, "purchase" if (n + m) % 4 == 0 else "view_item", f"i{n * m % 20:02}") for n in range(1, 60) for m in range(1, 9)]
+    return recommend.touched_items(spark.createDataFrame(rows, EVENTS))
+
+
+def test_what_a_device_could_be_offered_is_not_sent_between_tasks(spark, catalog, capsys, monkeypatch):
+    monkeypatch.setattr(recommend, "TASK_ROWS", 50)  # several tasks
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        recommend.recommend_items(looked_and_bought(spark).checkpoint(), catalog).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    sent = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(user_pseudo_id" in line]
+    assert sent and all("REPARTITION_BY_NUM" in line for line in sent)  # only the touched items, not the candidates
+
+
+def test_large_catalogs_give_the_same_recommendations(spark, catalog, monkeypatch):
+    touched = looked_and_bought(spark)
+    small = ranked(recommend.recommend_items(touched, catalog))
+    monkeypatch.setattr(recommend, "SENT_ITEMS", 0)
+    assert ranked(recommend.recommend_items(touched, catalog)) == small and len(small) == 59
